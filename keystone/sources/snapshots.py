@@ -1,0 +1,94 @@
+"""Keyed tables kept as immutable Parquet snapshots, for idempotent merges.
+
+A table lives in a folder; every merge writes a complete new snapshot into
+``snapshot=<epoch>-<unique id>`` and Spark's job commit marks it complete with
+``_SUCCESS``.  Readers take the complete snapshot with the greatest epoch.
+Nothing is ever overwritten or deleted, so a merge that is stopped part-way
+leaves an incomplete folder that readers ignore, and a merge repeated for the
+same epoch writes a second, identical snapshot.  Older snapshots can be
+expired by the table's owner.  File-system access goes through Hadoop's
+``FileSystem`` so the folder may live on any storage the cluster mounts.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+PREFIX = "snapshot="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def complete_snapshots(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
+    """``(epoch, id, full path)`` of every complete snapshot, oldest first."""
+    jvm, root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(PREFIX)):
+            continue
+        epoch, _, ident = name[len(PREFIX):].partition("-")
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(epoch), ident, status.getPath().toString()))
+    return sorted(found)
+
+
+def latest_snapshot(spark: SparkSession, path: str, before_epoch: int | None = None) -> str | None:
+    snaps = [s for s in complete_snapshots(spark, path) if before_epoch is None or s[0] < before_epoch]
+    return snaps[-1][2] if snaps else None
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, before_epoch: int | None = None) -> DataFrame:
+    """The newest complete snapshot (older than ``before_epoch`` if given), or an empty table."""
+    snap = latest_snapshot(spark, path, before_epoch)
+    if snap is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snap)
+
+
+def write_snapshot(df: DataFrame, path: str, epoch: int) -> str:
+    target = f"{path.rstrip('/')}/{PREFIX}{epoch:012d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def keep_latest(df: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` (a struct), by aggregation.
+
+    ``max_by`` aggregates partially on the map side, so a key with very many
+    rows is reduced inside every task before the shuffle.
+    """
+    cols = [c for c in df.columns]
+    best = df.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def merge_snapshot(
+    spark: SparkSession,
+    changes: DataFrame,
+    path: str,
+    key: Sequence[str],
+    order: Column,
+    epoch: int | None = None,
+) -> str:
+    """Upsert ``changes`` into the keyed table at ``path``: per key the greatest ``order`` wins.
+
+    ``epoch`` orders snapshots; by default it is one more than the newest.
+    """
+    if epoch is None:
+        snaps = complete_snapshots(spark, path)
+        epoch = (snaps[-1][0] + 1) if snaps else 0
+    current = read_latest(spark, path, changes.schema, before_epoch=epoch)
+    merged = keep_latest(current.unionByName(changes), key, order)
+    return write_snapshot(merged, path, epoch)
