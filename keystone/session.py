@@ -65,3 +65,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_through(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it back.
+
+    Like :func:`cut_lineage` this survives executor loss and cuts the plan, but
+    the result carries the real file size as its statistics.  A reliable
+    checkpoint keeps the size estimate of the plan it replaced; in jobs that
+    join each round's output to the next (tree growing) that estimate is a
+    product that gains digits every round until planning itself stalls.  The
+    trade-off is that the read-back table has no known partitioning.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/keystone-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

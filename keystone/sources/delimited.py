@@ -55,6 +55,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Fa
         .option("header", header)
         .option("quote", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
