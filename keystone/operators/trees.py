@@ -109,10 +109,10 @@ def grow_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth:
     spark = rows.sparkSession
     cur = write_through(rows.where(F.col("w") > 0).withColumn("path", F.lit("")))
     levels = []
-    for depth in range(max_depth + 1):
+    # Every split sends rows both ways, so a level has nodes exactly when the
+    # previous level split one; only the root level needs an emptiness check.
+    for depth in range(max_depth + 1) if not cur.isEmpty() else ():
         stats = write_through(node_stats(cur, features, label))
-        if stats.isEmpty():
-            break
         must_leaf = (F.col("n_labels") <= 1) | F.lit(depth >= max_depth)
         open_nodes = stats.where(~must_leaf)
         best = split_gains(cur, open_nodes, features, label).select(*KEYS, "feature", "threshold", "n_left")
@@ -152,17 +152,49 @@ def grow_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth:
     return out
 
 
+BROADCAST_MAX_NODES = 1_000_000
+
+
 def predict_trees(nodes: DataFrame, rows: DataFrame, features: Sequence[str], id_col: str = "row_id") -> DataFrame:
     """``(row_id, tree_id, prediction)`` by walking each row down its tree (``x <= threshold`` goes left).
 
-    ``rows`` holds ``(row_id, tree_id, features...)``; one join per level.
+    ``rows`` holds ``(row_id, tree_id, features...)``.  A tree of depth D has at
+    most ``2^(D+1) - 1`` nodes; when the node table holds at most
+    ``BROADCAST_MAX_NODES`` rows (counted, not assumed) it is broadcast and the
+    walk is one chain of map-side joins in a single job.  Larger forests walk
+    level by level with shuffled joins, one written table per level.
     """
     tree = nodes.select("tree_id", "path", "feature", "threshold", "prediction")
+    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("depth")).first()
+    max_depth = stats["depth"] or 0
+    if stats["n"] <= BROADCAST_MAX_NODES:
+        return _walk_broadcast(tree, rows, features, id_col, max_depth)
+    return _walk_levels(tree, rows, features, id_col, max_depth)
+
+
+def _walk_broadcast(tree: DataFrame, rows: DataFrame, features: Sequence[str], id_col: str, max_depth: int) -> DataFrame:
+    t = F.broadcast(tree.select(
+        "tree_id", "path", F.col("feature").alias("_f"), F.col("threshold").alias("_t"), F.col("prediction").alias("_p")
+    ))
+    x = F.get(F.array(*[F.col(f) for f in features]), F.col("_f"))
+    cur = rows.select(id_col, "tree_id", *features, F.lit("").alias("path"), F.lit(None).cast("int").alias("prediction"))
+    for _ in range(max_depth + 1):
+        step = cur.join(t, ["tree_id", "path"], "left")
+        inner = F.col("prediction").isNull() & F.col("_p").isNull() & F.col("_f").isNotNull()
+        cur = step.select(
+            id_col, "tree_id", *features,
+            F.when(inner, F.concat(F.col("path"), F.when(x <= F.col("_t"), F.lit("L")).otherwise(F.lit("R"))))
+            .otherwise(F.col("path")).alias("path"),
+            F.coalesce(F.col("prediction"), F.col("_p")).alias("prediction"),
+        )
+    return cur.where(F.col("prediction").isNotNull()).select(id_col, "tree_id", "prediction")
+
+
+def _walk_levels(tree: DataFrame, rows: DataFrame, features: Sequence[str], id_col: str, max_depth: int) -> DataFrame:
     cur = write_through(rows.select(id_col, "tree_id", *features).withColumn("path", F.lit("")))
-    max_depth = nodes.agg(F.max("depth")).first()[0]
     done = []
     x = F.get(F.array(*[F.col(f) for f in features]), F.col("feature"))
-    for _ in range((max_depth or 0) + 1):
+    for _ in range(max_depth + 1):
         step = cur.join(tree, ["tree_id", "path"])
         done.append(step.where(F.col("prediction").isNotNull()).select(id_col, "tree_id", "prediction"))
         inner = step.where(F.col("prediction").isNull())

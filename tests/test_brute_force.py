@@ -206,3 +206,14 @@ def test_path_metrics_match_python_bfs(spark):
     sources = graph.nodes_of(df).select("node").withColumnRenamed("node", "src")
     for batches in (1, 3):
         assert graph.bfs_distance_histogram(df, sources, batches) == sorted(hist.items())
+
+
+def test_broadcast_and_level_walks_agree(spark, monkeypatch):
+    rows = _rows(3, 50)
+    nodes = trees.grow_trees(_tree_table(spark, rows), FEATURES, "y", 4)
+    probe = spark.createDataFrame([(i, 0, a, b, c) for i, _, a, b, c in rows], "row_id bigint, tree_id int, a double, b double, c double")
+    broadcast = sorted(tuple(r) for r in trees.predict_trees(nodes, probe, FEATURES).collect())
+    monkeypatch.setattr(trees, "BROADCAST_MAX_NODES", 0)
+    levels = sorted(tuple(r) for r in trees.predict_trees(nodes, probe, FEATURES).collect())
+    assert broadcast == levels
+    assert len(broadcast) == len(rows)
