@@ -32,6 +32,8 @@ SAMPLE_ROWS = 12_000
 MOST_VOTERS = 64
 #: Toxic rows that a term must stand in to vote, as a number and as a share of them.
 MIN_HITS, MIN_SHARE = 4, 0.02
+#: How often a voter is taken to be right before any votes are compared.
+PRIOR_ACCURACY = 0.9
 #: Terms of toxic documents that are looked up in clean ones.
 MOST_TERMS = 20_000
 
@@ -47,7 +49,12 @@ class Model:
     def score(self, counts: np.ndarray) -> np.ndarray:
         if not self.voters:
             return np.zeros(len(counts))
-        return 1 / (1 + np.exp(-np.clip(np.log1p(counts) @ self.weights + self.bias, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(features(counts) @ self.weights + self.bias, -30, 30)))
+
+
+def features(counts: np.ndarray) -> np.ndarray:
+    """The classifier's inputs: votes of each voter and of all together, on a logarithmic scale."""
+    return np.log1p(np.column_stack([counts, counts.sum(axis=1)]))
 
 
 def count_votes(texts: list[str | None], voters: list[str]) -> np.ndarray:
@@ -96,8 +103,8 @@ def choose_voters(sample: DataFrame) -> list[str]:
     ]
     voters: list[str] = []
     for term, hits in best:
-        # A shorter beginning already speaks for the terms below it.
-        if not any(v.endswith("*") and term.startswith(v[:-1]) for v in voters):
+        # A word or a shorter beginning already speaks for the terms that start with it.
+        if not any(term.startswith(v.rstrip("*")) for v in voters):
             voters.append(term)
     return voters[:MOST_VOTERS]
 
@@ -108,16 +115,17 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
     A voter can only speak for class 1; its silence says nothing, as most voters
     know one language or one word, and a row without votes counts as class 0.
     Expectation-maximisation estimates how often
-    each fires in either class.  Voters that agree beyond what the classes explain share one weight:
+    each fires in either class, starting from as many imagined votes of
+    ``PRIOR_ACCURACY`` as it has real ones.  Voters that agree beyond what the classes explain share one weight:
     each counts by one over its summed positive partial correlations.
     """
     any_vote = votes.any(axis=1)
     posterior = np.where(any_vote, 0.9, 0)
-    weight = np.ones(votes.shape[1])
+    weight, total = np.ones(votes.shape[1]), votes.sum(axis=0)
     for _ in range(rounds):
         fires = [
-            ((p[:, None] * votes).sum(axis=0) + s) / (p.sum() + 1)
-            for p, s in ((posterior, 0.1), (1 - posterior, 0.001))
+            (p @ votes + trust * total) / (2 * p.sum() + 1)
+            for p, trust in ((posterior, PRIOR_ACCURACY), (1 - posterior, 1 - PRIOR_ACCURACY))
         ]
         evidence = votes @ (weight * np.log(fires[0] / fires[1]))
         new = np.where(any_vote, 1 / (1 + np.exp(-np.clip(evidence, -30, 30))), 0)
@@ -162,7 +170,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     rows = sample.select(counted("text").alias("counts")).collect()
     counts = np.array([r["counts"] for r in rows], float)
     posterior = label_model((counts > 0).astype(float))
-    *weights, bias = fit_linear(np.log1p(counts), posterior)
+    *weights, bias = fit_linear(features(counts), posterior)
     return Model(voters, np.array(weights), bias)
 
 
