@@ -12,8 +12,10 @@ dropped.  Pass 2 groups the rest by whole territory: all windows of a territory
 that an earlier document holds are repeats at once.  Pass 3 compares single
 windows, only where one digit has several territories, at the edges of copies.
 
-A bitmap of fixed size carries the repeated digits back to the texts.  Chance
-hits in it cost work, never correctness.
+Every pass reads the texts again instead of moving them; bitmaps of fixed size
+tell it which digits still matter.  Chance hits in them cost work, never
+correctness.  Digits travel packed in buckets by their highest bits, and equal
+territories of a chunk only once, so a frequent passage doesn't fill a task.
 
 Null and empty texts, and those shorter than a window, keep all they have.
 Windows never cross documents.  Ids must be unique.
@@ -86,27 +88,56 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             yield np.array(ids), np.frombuffer(b"".join(texts), np.uint8), np.cumsum([*map(len, texts)])
 
 
-def _repeated_digits(docs: DataFrame, window: int) -> np.ndarray:
-    """The map, one byte for eight digits, of digits that stand in more than one document."""
-    buckets = 1 + int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 10_000_000
+def _bucket_cuts(digits: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that sorted digits fall into, by their highest bits, and where each begins and the last ends."""
+    bucket = ((digits >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+    return bucket[first], np.append(first, len(bucket))
+
+
+def _as_map(slots: DataFrame) -> np.ndarray:
+    """A bitmap, one byte for eight digits, of the numbers in ``slot``; its size is fixed."""
+    # The bitmap functions number their bits from 1.
+    parts = slots.select((F.col("slot") + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    out = np.zeros(2**MAP_BITS // 8, np.uint8)
+    for part, bits in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).toLocalIterator():
+        out[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def _slot(digits: np.ndarray) -> np.ndarray:
+    return (digits >> np.uint64(5)).astype(np.int64) & 2**MAP_BITS - 1
+
+
+def _in_map(digits: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    slot = _slot(digits)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _starts_of_runs(*sorted_columns: np.ndarray) -> np.ndarray:
+    """For each row, the first row of its run of equal values."""
+    new = np.ones(len(sorted_columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in sorted_columns], axis=0)
+    return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+
+
+def _repeated_digits(docs: DataFrame, buckets: int, window: int) -> np.ndarray:
+    """Pass 1: the map of digits that stand in more than one document."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, raw, ends in _chunks(batches):
             hashes, starts, _ = territories(raw, ends, window)
-            # One row for each digit and chunk; the lowest bit tells whether several documents hold it.
+            # One entry for each digit of a chunk; its lowest bit tells whether several documents hold it.
             owner = np.searchsorted(ends, starts, "right")
             order = np.lexsort((owner, hashes))
             hashes, owner = hashes[order], owner[order]
-            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
-            last = np.append(first[1:], len(hashes)) - 1
-            several = owner[first] != owner[last] if len(first) else np.zeros(0, bool)
-            digits = hashes[first]
-            bucket = (digits >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+            run = _starts_of_runs(hashes)
+            last = np.flatnonzero(np.append(run[1:] != run[:-1], True)[: len(run)])
+            digits, several = hashes[last], owner[last] != owner[run[last]]
             short = (digits >> np.uint64(4)).astype(np.uint32) & np.uint32(2**32 - 2) | several
-            rows = [(b, short[cuts[b] : cuts[b + 1]].tobytes()) for b in range(buckets) if cuts[b] < cuts[b + 1]]
-            if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "digits"])
+            names, cuts = _bucket_cuts(digits, buckets)
+            rows = [short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.record_batch([pa.array(names), pa.array(rows, pa.binary())], ["bucket", "digits"])
 
     def repeated(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digits = np.concatenate([np.frombuffer(x, np.uint32) for g in groups for x in g["digits"].to_pylist()])
@@ -114,66 +145,139 @@ def _repeated_digits(docs: DataFrame, window: int) -> np.ndarray:
         plain = digits >> np.uint32(1)
         again = np.append(plain[1:] == plain[:-1], False) | (digits & np.uint32(1) == 1)
         slots = np.unique(plain[again] & np.uint32(2**MAP_BITS - 1))
-        # The bitmap functions number their bits from 1.
-        yield pa.record_batch([pa.array(slots.astype(np.int64) + 1)], ["slot"])
+        yield pa.record_batch([pa.array(slots.astype(np.int64))], ["slot"])
 
     sent = docs.select("doc_id", "text").mapInArrow(send, "bucket long, digits binary")
-    slots = sent.groupBy("bucket").applyInArrow(repeated, "slot long")
-    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
-    )
-    out = np.zeros(2**MAP_BITS // 8, np.uint8)
-    for part, bits in parts.toLocalIterator():
-        out[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
-    return out
+    return _as_map(sent.groupBy("bucket").applyInArrow(repeated, "slot long"))
+
+
+#: One digit of a document with the hash of its territory, or a span that is known to be a repeat.
+FOUND = np.dtype([("digit", "<u8"), ("territory", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
+SPAN = FOUND.names[2:]
+
 
+def _spans(rows: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(rows[c].astype(np.int64)) for c in SPAN], list(SPAN))
 
-def _territories_of(docs: DataFrame, repeated: np.ndarray, window: int) -> DataFrame:
-    """``doc_id, digit, start, content`` for the territories of all digits in the map."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+def _copied_territories(docs: DataFrame, buckets: int, window: int) -> tuple[DataFrame, DataFrame]:
+    """Pass 2: spans of territories that an earlier document holds, and slots of digits with several territories."""
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated_digits(docs, buckets, window))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, raw, ends in _chunks(batches):
-            hashes, starts, lasts = territories(raw, ends, window)
-            slot = (hashes >> np.uint64(5)).astype(np.int64) & 2**MAP_BITS - 1
-            hit = (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-            hashes, starts, lasts = hashes[hit], starts[hit], lasts[hit]
+            digits, starts, lasts = territories(raw, ends, window)
+            hit = _in_map(digits, shared.value)
+            rows = np.zeros(int(hit.sum()), FOUND)
+            if not len(rows):
+                continue
+            starts, stops = starts[hit], lasts[hit] + window
             owner = np.searchsorted(ends, starts, "right")
-            data = raw.tobytes()
-            content = [data[a : b + window] for a, b in zip(starts.tolist(), lasts.tolist())]
-            begin = np.append(0, ends)[owner]
+            sums = np.zeros(len(raw) + 1, np.uint64)
+            np.cumsum(_values[raw] * powers(BYTE_FACTOR, len(raw)), out=sums[1:])
+            back = powers(pow(BYTE_FACTOR, -1, 2**64), len(raw))
+            rows["digit"], rows["territory"] = digits[hit], mix((sums[stops] - sums[starts]) * back[starts])
+            rows["doc_id"], rows["start"] = ids[owner], starts - np.append(0, ends)[owner]
+            rows["length"] = stops - starts
+            rows = rows[np.lexsort((rows["doc_id"], rows["territory"], rows["digit"]))]
+            # A territory leaves its chunk with one document; later ones of the chunk are known to repeat it.
+            run = _starts_of_runs(rows["digit"], rows["territory"])
+            new = rows["doc_id"] == rows["doc_id"][run]
+            names, cuts = _bucket_cuts(rows["digit"][new], buckets)
+            sent = [_to_bytes(rows[new][a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+            again = rows[~new]
             yield pa.record_batch(
-                [pa.array(ids[owner], pa.int64()), pa.array(hashes.view(np.int64)), pa.array(starts - begin), pa.array(content, pa.binary())],
-                ["doc_id", "digit", "start", "content"],
+                [pa.array([*names.tolist(), -1]), pa.array([*sent, _to_bytes(again)], pa.binary())], ["bucket", "found"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, digit long, start long, content binary")
+    def compare(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.concatenate([_from_bytes(x) for g in groups for x in g["found"].to_pylist()])
+        rows = rows[np.lexsort((rows["doc_id"], rows["territory"], rows["digit"]))]
+        run = _starts_of_runs(rows["digit"], rows["territory"])
+        again = rows[rows["doc_id"] > rows["doc_id"][run]]
+        several = np.unique(_slot(rows["digit"][run != _starts_of_runs(rows["digit"])])).astype(np.int64)
+        spans = _spans(again)
+        yield pa.record_batch([*spans.columns, pa.nulls(len(again), pa.int64())], [*SPAN, "slot"])
+        empty = [pa.nulls(len(several), pa.int64())] * 3
+        yield pa.record_batch([*empty, pa.array(several)], [*SPAN, "slot"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in batch["found"].to_pylist():
+                yield _spans(_from_bytes(found))
+
+    sent = write_through(docs.select("doc_id", "text").mapInArrow(send, "bucket long, found binary"))
+    known = sent.where("bucket = -1").mapInArrow(unpack, "doc_id long, start long, length long")
+    compared = write_through(
+        sent.where("bucket >= 0").groupBy("bucket").applyInArrow(compare, "doc_id long, start long, length long, slot long")
+    )
+    return known.union(compared.where("slot is null").drop("slot")), compared.where("slot is not null").select("slot")
+
+
+def _to_bytes(rows: np.ndarray) -> bytes:
+    """Column after column, which compresses better than row after row."""
+    return b"".join(np.ascontiguousarray(rows[c]).tobytes() for c in FOUND.names)
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    rows, at = np.zeros(len(data) // FOUND.itemsize, FOUND), 0
+    for name in FOUND.names:
+        size = len(rows) * FOUND[name].itemsize
+        rows[name] = np.frombuffer(data[at : at + size], FOUND[name])
+        at += size
+    return rows
+
+
+def _edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
+    """Pass 3: spans of single windows that an earlier document holds, for digits with several territories."""
+    shared = docs.sparkSession.sparkContext.broadcast(_as_map(slots))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, raw, ends in _chunks(batches):
+            digits, starts, lasts = territories(raw, ends, window)
+            hit = _in_map(digits, shared.value)
+            owner = np.searchsorted(ends, starts[hit], "right")
+            data, first = raw.tobytes(), {}
+            order = np.argsort(ids[owner], kind="stable")
+            columns = digits[hit].view(np.int64), ids[owner], starts[hit], lasts[hit], np.append(0, ends)[owner]
+            for digit, doc_id, a, b, begin in zip(*(c[order].tolist() for c in columns)):
+                holder, places = first.setdefault((digit, data[a : b + window]), (doc_id, []))
+                if holder == doc_id:
+                    places.append(a - begin)
+            rows = [(digit, content, *place) for (digit, content), place in first.items()]
+            if rows:
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["digit", "content", "doc_id", "starts"])
+
+    found = docs.select("doc_id", "text").mapInArrow(send, "digit long, content binary, doc_id long, starts array<long>")
+    firsts = found.groupBy("digit", "content").agg(F.min(F.struct("doc_id", "starts")).alias("first"))
+    firsts = firsts.select("digit", "content", "first.*")
+
+    def compare(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[tuple[int, bytes], int] = {}
+        held = (r for g in groups for r in zip(*(g[c].to_pylist() for c in ("doc_id", "starts", "digit", "content"))))
+        rows = [(doc_id, start, *key) for doc_id, starts, *key in held for start in starts]
+        spans: list[tuple[int, int, int]] = []
+        for doc_id, start, digit, content in sorted(rows):
+            for i in range(len(content) - window + 1):
+                if seen.setdefault((digit, content[i : i + window]), doc_id) < doc_id:
+                    last = spans[-1] if spans else (None, 0, 0)
+                    if last[0] == doc_id and last[1] <= start + i <= last[1] + last[2]:
+                        spans[-1] = (doc_id, last[1], start + i + window - last[1])
+                    else:
+                        spans.append((doc_id, start + i, window))
+        if spans:
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*spans)], list(SPAN))
+
+    # Digits are dealt into many small groups, so that a task holds the territories of a few thousand digits.
+    part = F.pmod(F.xxhash64("digit"), F.lit(1 + slots.count() // 2_000))
+    return firsts.groupBy(part.alias("part")).applyInArrow(compare, "doc_id long, start long, length long")
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """Byte spans ``doc_id, start, length`` whose windows all stand in a document with a smaller id; they may overlap."""
-    found = write_through(_territories_of(docs, _repeated_digits(docs, window), window))
-    found = found.withColumn("territory", F.xxhash64("content"))
-    firsts = found.groupBy("digit", "territory").agg(F.min(F.struct("doc_id", "start", "content")).alias("first"))
-    firsts = write_through(firsts.select("digit", "territory", "first.*"))
-    copies = found.drop("content").join(
-        firsts.select("digit", "territory", F.col("doc_id").alias("first_id"), F.octet_length("content").alias("length")),
-        ["digit", "territory"],
-    )
-    copies = copies.where("doc_id > first_id").select("doc_id", "start", F.col("length").cast("long").alias("length"))
-    # The edges of copies: digits whose territories differ.
-    several = firsts.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    offsets = F.explode(F.sequence(F.lit(0), F.octet_length("content") - window)).alias("offset")
-    windows = (
-        firsts.join(several, "digit").select("doc_id", "start", "content", offsets)
-        .select("doc_id", (F.col("start") + F.col("offset")).alias("start"),
-                F.substring("content", F.col("offset") + 1, F.lit(window)).alias("bytes"))
-        .withColumn("window", F.md5("bytes")).drop("bytes")
-    )
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    edges = windows.join(earliest.where("first_id < last_id"), "window").where("doc_id > first_id")
-    return copies.union(edges.select("doc_id", "start", F.lit(window).cast("long")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    copies, edges = _copied_territories(docs, 1 + size // 10_000_000, window)
+    return copies.union(_edge_windows(docs, edges, window))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
