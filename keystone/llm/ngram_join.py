@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.llm.bitmaps import keep_likely
 from keystone.llm.components import connected_components
 from keystone.llm.shingles import mix, shingle_sets
 from keystone.session import write_through
@@ -144,16 +145,17 @@ def _links_in_groups(members: DataFrame, docs: DataFrame, width: int, percent: i
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     pair = F.transform(blocks, lambda b: F.struct(F.least(b, own).alias("low"), F.greatest(b, own).alias("high")))
-    placed = members.join(sizes, "centre").groupBy("doc_id").agg(
-        F.flatten(F.collect_list(F.transform(pair, lambda p: F.struct("centre", p["low"].alias("low"), p["high"].alias("high"))))).alias("groups")
-    )
+    group = F.transform(pair, lambda p: F.struct("centre", p["low"].alias("low"), p["high"].alias("high")))
+    placed = members.join(sizes, "centre").groupBy("doc_id").agg(F.flatten(F.collect_list(group)).alias("groups"))
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for s in shingle_sets(texts.to_pylist(), width)], pa.binary())
 
+    placed = write_through(placed)
+    # Most documents meet no other; their texts needn't be shuffled.
     rows = (
-        docs.select("doc_id", "text").join(placed, "doc_id")
+        keep_likely(docs.select("doc_id", "text"), "doc_id", placed).join(placed, "doc_id")
         .select("doc_id", packed("text").alias("shingles"), "groups")
         .select("doc_id", "shingles", F.explode("groups").alias("g")).select("doc_id", "shingles", "g.*")
     )

@@ -30,15 +30,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.llm.bitmaps import BITS, bitmap_of, contains
 from keystone.llm.shingles import BYTE_FACTOR, mix, powers
 from keystone.session import write_through
 from keystone.sources.tables import read_table
 
 #: Bytes of the string that stands for a window.
 DIGIT = 20
-CHUNK_BYTES = 2_000_000
-#: Bits of the map of repeated digits: 16 MB, broadcast.
-MAP_BITS = 27
+CHUNK_BYTES = 1_000_000
 _values = np.random.default_rng(31_337).integers(0, 2**64, 256, np.uint64)
 
 
@@ -95,23 +94,8 @@ def _bucket_cuts(digits: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarr
     return bucket[first], np.append(first, len(bucket))
 
 
-def _as_map(slots: DataFrame) -> np.ndarray:
-    """A bitmap, one byte for eight digits, of the numbers in ``slot``; its size is fixed."""
-    # The bitmap functions number their bits from 1.
-    parts = slots.select((F.col("slot") + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
-    out = np.zeros(2**MAP_BITS // 8, np.uint8)
-    for part, bits in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).toLocalIterator():
-        out[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
-    return out
-
-
 def _slot(digits: np.ndarray) -> np.ndarray:
-    return (digits >> np.uint64(5)).astype(np.int64) & 2**MAP_BITS - 1
-
-
-def _in_map(digits: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    slot = _slot(digits)
-    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+    return (digits >> np.uint64(5)).astype(np.int64) & 2**BITS - 1
 
 
 def _starts_of_runs(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -144,11 +128,11 @@ def _repeated_digits(docs: DataFrame, buckets: int, window: int) -> np.ndarray:
         digits.sort()
         plain = digits >> np.uint32(1)
         again = np.append(plain[1:] == plain[:-1], False) | (digits & np.uint32(1) == 1)
-        slots = np.unique(plain[again] & np.uint32(2**MAP_BITS - 1))
+        slots = np.unique(plain[again] & np.uint32(2**BITS - 1))
         yield pa.record_batch([pa.array(slots.astype(np.int64))], ["slot"])
 
     sent = docs.select("doc_id", "text").mapInArrow(send, "bucket long, digits binary")
-    return _as_map(sent.groupBy("bucket").applyInArrow(repeated, "slot long"))
+    return bitmap_of(sent.groupBy("bucket").applyInArrow(repeated, "slot long"))
 
 
 #: One digit of a document with the hash of its territory, or a span that is known to be a repeat.
@@ -167,7 +151,7 @@ def _copied_territories(docs: DataFrame, buckets: int, window: int) -> tuple[Dat
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, raw, ends in _chunks(batches):
             digits, starts, lasts = territories(raw, ends, window)
-            hit = _in_map(digits, shared.value)
+            hit = contains(shared.value, _slot(digits))
             rows = np.zeros(int(hit.sum()), FOUND)
             if not len(rows):
                 continue
@@ -230,12 +214,12 @@ def _from_bytes(data: bytes) -> np.ndarray:
 
 def _edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
     """Pass 3: spans of single windows that an earlier document holds, for digits with several territories."""
-    shared = docs.sparkSession.sparkContext.broadcast(_as_map(slots))
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(slots))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, raw, ends in _chunks(batches):
             digits, starts, lasts = territories(raw, ends, window)
-            hit = _in_map(digits, shared.value)
+            hit = contains(shared.value, _slot(digits))
             owner = np.searchsorted(ends, starts[hit], "right")
             data, first = raw.tobytes(), {}
             order = np.argsort(ids[owner], kind="stable")
