@@ -33,10 +33,10 @@ from pyspark.sql import functions as F
 
 from keystone.sources.tables import read_table
 
-#: Code points handled at once; bounds the temporary arrays of a task to about 200 MB.
-CHUNK_CHARS = 2_000_000
-#: Merged words that a Python worker keeps for its next texts (about 50 MB) before it starts afresh.
-KNOWN_WORDS = 1_000_000
+#: Code points handled at once; bounds the temporary arrays of a task to about 80 MB.
+CHUNK_CHARS = 750_000
+#: Merged words that a Python worker keeps for its next texts (about 20 MB) before it starts afresh.
+KNOWN_WORDS = 400_000
 #: Words with more bytes are merged one at a time through a heap.
 LONG_WORD = 64
 NO_MERGE = np.int32(2**31 - 1)

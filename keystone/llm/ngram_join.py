@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.llm.batches import slices
 from keystone.llm.bitmaps import keep_likely
 from keystone.llm.components import connected_components
 from keystone.llm.shingles import mix, shingle_sets
@@ -102,7 +103,7 @@ def _class_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets(batch["text"].to_pylist(), width)
             keys = [slice_keys(s, percent).view(np.int64) for s in sets]
             twice = [np.array([s.sum(), mix(s + np.uint64(1)).sum()], np.uint64).tobytes() for s in sets]

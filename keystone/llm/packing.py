@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from keystone.llm.batches import slices
 from keystone.llm.byte_bpe import merges_of, read_ranks
 from keystone.session import write_through
 from keystone.sources.tables import read_table
@@ -49,7 +50,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, seen, partition = merges_of(shared), defaultdict(int), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), merges.encode(batch["text"].to_pylist())):
                 ids = np.append(ids, end_id).astype("<u4")

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.llm.batches import slices
 from keystone.llm.toxicity import fit_linear
 from keystone.sources.tables import read_table
 
@@ -146,7 +147,7 @@ def fit(docs: DataFrame) -> dict[tuple[str, tuple[int, ...]], float]:
     """Count the votes on all candidates of ``text`` and fit the classifier."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t for t in batch["text"].to_pylist() if t]
             found = [(k, *v) for t in texts for k, _, _, v in candidates(t, exact_spans(t))]
             if found:

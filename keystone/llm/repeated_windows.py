@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.llm.batches import slices
 from keystone.llm.bitmaps import BITS, bitmap_of, contains
 from keystone.llm.shingles import BYTE_FACTOR, mix, powers
 from keystone.session import write_through
@@ -74,7 +75,7 @@ def territories(raw: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndar
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, joined bytes and text ends of a few documents at a time."""
-    for batch in batches:
+    for batch in slices(batches):
         ids, texts, size = [], [], 0
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             texts.append((text or "").encode())
