@@ -5,8 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 ROWS = 1_000
+BATCH_BYTES = 4 * 2**20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of about ``BATCH_BYTES``, in this session from now on.
+
+    The limit holds when a query runs, which is after the operator has returned
+    its DataFrame, so it isn't taken back.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.llm.batches import limit_batches
 from keystone.sources.tables import read_table
 
 #: Code points handled at once; bounds the temporary arrays of a task to about 80 MB.
@@ -300,6 +301,7 @@ class ByteBpe:
     """Column functions for one vocabulary file."""
 
     def __init__(self, spark: SparkSession, path: str):
+        limit_batches(spark)
         vocabulary = spark.sparkContext.broadcast(read_ranks(path))
 
         @F.arrow_udf("array<int>")

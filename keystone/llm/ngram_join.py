@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystone.llm.batches import slices
+from keystone.llm.batches import limit_batches, slices
 from keystone.llm.bitmaps import keep_likely
 from keystone.llm.components import connected_components
 from keystone.llm.shingles import mix, shingle_sets
@@ -123,6 +123,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     similarity of at least ``percent`` hundredths.  A component is named after
     its smallest id.
     """
+    limit_batches(docs.sparkSession)
     keyed = write_through(_class_keys(docs, width, percent))
     some = keyed.where("n_shingles > 0")
     classes = some.groupBy("signature", "n_shingles").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from keystone.llm.batches import slices
+from keystone.llm.batches import limit_batches, slices
 from keystone.llm.byte_bpe import merges_of, read_ranks
 from keystone.session import write_through
 from keystone.sources.tables import read_table
@@ -46,6 +46,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
     within their partition, so the result must be written before it is used
     twice.  Without ``keep_ids`` the column ``ids`` is null.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

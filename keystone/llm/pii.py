@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystone.llm.batches import slices
+from keystone.llm.batches import limit_batches, slices
 from keystone.llm.toxicity import fit_linear
 from keystone.sources.tables import read_table
 
@@ -145,6 +145,7 @@ def fit_labelers(counts: dict[tuple[str, tuple[int, ...]], int], rounds: int = 5
 
 def fit(docs: DataFrame) -> dict[tuple[str, tuple[int, ...]], float]:
     """Count the votes on all candidates of ``text`` and fit the classifier."""
+    limit_batches(docs.sparkSession)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

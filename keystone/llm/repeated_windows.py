@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystone.llm.batches import slices
+from keystone.llm.batches import limit_batches, slices
 from keystone.llm.bitmaps import BITS, bitmap_of, contains
 from keystone.llm.shingles import BYTE_FACTOR, mix, powers
 from keystone.session import write_through
@@ -267,6 +267,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Add ``kept`` (the remaining bytes of ``text``), ``n_removed`` and ``n_spans`` to ``docs``."""
+    limit_batches(docs.sparkSession)
     spans = repeated_spans(docs, window).groupBy(F.col("doc_id").alias("span_id")).agg(
         F.collect_list(F.struct("start", "length")).alias("spans")
     )

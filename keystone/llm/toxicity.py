@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.llm.batches import limit_batches
 from keystone.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -155,6 +156,7 @@ def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 0.001,
 
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit on rows of ``doc_id, text, toxic``; at most about ``sample_rows`` of them are read."""
+    limit_batches(labelled.sparkSession)
     labelled = labelled.where("text is not null and toxic in (0, 1)")
     share = min(1.0, sample_rows / max(1, labelled.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
