@@ -141,6 +141,19 @@ FOUND = np.dtype([("digit", "<u8"), ("territory", "<u8"), ("doc_id", "<i8"), ("s
 SPAN = FOUND.names[2:]
 
 
+def _joined(rows: np.ndarray) -> np.ndarray:
+    """One row for each unbroken run of spans of a document, whose ends rise with their starts."""
+    rows = rows[np.lexsort((rows["start"], rows["doc_id"]))]
+    if not len(rows):
+        return rows
+    ends = rows["start"] + rows["length"]
+    new = (rows["doc_id"][1:] != rows["doc_id"][:-1]) | (rows["start"][1:] > ends[:-1])
+    first = np.flatnonzero(np.append(True, new))
+    runs = rows[first]
+    runs["length"] = ends[np.append(first[1:], len(rows)) - 1] - runs["start"]
+    return runs
+
+
 def _spans(rows: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(rows[c].astype(np.int64)) for c in SPAN], list(SPAN))
 
@@ -170,7 +183,7 @@ def _copied_territories(docs: DataFrame, buckets: int, window: int) -> tuple[Dat
             new = rows["doc_id"] == rows["doc_id"][run]
             names, cuts = _bucket_cuts(rows["digit"][new], buckets)
             sent = [_to_bytes(rows[new][a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-            again = rows[~new]
+            again = _joined(rows[~new])
             yield pa.record_batch(
                 [pa.array([*names.tolist(), -1]), pa.array([*sent, _to_bytes(again)], pa.binary())], ["bucket", "found"]
             )
