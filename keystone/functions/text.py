@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -25,20 +26,17 @@ def tokens(text: Column) -> Column:
 
 
 def _latin_base_letters() -> tuple[str, str]:
-    """Lower-case Latin letters with diacritics (U+00C0..U+024F) and their base letters.
+    """Lower-case Latin letters with diacritics and their base letters.
 
-    Built from the Unicode canonical decompositions: a letter qualifies when its
-    decomposition starts with an ASCII letter.
+    Built from the Unicode names, which read "LATIN SMALL LETTER O WITH STROKE";
+    decompositions would miss letters with a stroke or hook.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
-        ch = chr(cp)
-        if ch != ch.lower():
-            continue
-        base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and base.isascii() and base.isalpha():
-            src.append(ch)
-            dst.append(base.lower())
+    for cp in range(0x00C0, 0x10000):
+        named = re.match("LATIN SMALL LETTER ([A-Z]) WITH ", unicodedata.name(chr(cp), ""))
+        if named:
+            src.append(chr(cp))
+            dst.append(named[1].lower())
     return "".join(src), "".join(dst)
 
 

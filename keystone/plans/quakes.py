@@ -8,7 +8,7 @@ value per band) are small aggregates joined back to the cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystone.functions.scales import band_label, equal_width_bin, legend_tick, log_position, threshold_class
@@ -109,9 +109,8 @@ def state_drilldown(counts: DataFrame) -> DataFrame:
 
 def log_positions(counts: DataFrame) -> DataFrame:
     c = cells(counts).withColumn("_x", F.when(F.col("value") == 0, F.lit(1)).otherwise(F.col("value")))
-    # the axis domain: one aggregate over the cell table, attached by a window
-    all_rows = Window.partitionBy()
-    c = c.withColumn("_a", F.min("_x").over(all_rows)).withColumn("_b", F.max("_x").over(all_rows))
+    # the axis domain: aggregates over the cell table, attached as scalar subqueries
+    c = c.withColumn("_a", c.agg(F.min("_x")).scalar()).withColumn("_b", c.agg(F.max("_x")).scalar())
     return c.select("state", "year", "value", log_position(F.col("_x").cast("double"), F.col("_a").cast("double"), F.col("_b").cast("double")).alias("pos"))
 
 

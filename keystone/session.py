@@ -51,10 +51,14 @@ def state_path(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for a job's durable state, keyed by the job and its input.
 
     Rerunning the same job on the same input finds the same folder, so streaming
-    progress and merged tables resume instead of starting over.
+    progress and merged tables resume instead of starting over, in another
+    application too: Spark adds a folder of its own for each application to the
+    checkpoint folder, and state lies beside it.
     """
     key = hashlib.md5(source.encode("utf-8")).hexdigest()[:16]
-    return f"{_base_dir(spark)}/state/{job}-{key}"
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    base = configured or checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/keystone"
+    return f"{base.rstrip('/')}/state/{job}-{key}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from keystone.session import output_path
+
 COLUMN_LISTING_SCHEMA = StructType(
     [
         StructField("object_name", StringType()),
@@ -25,16 +27,17 @@ def publish_tables(
 ) -> DataFrame:
     """Write ``tables`` (replacing earlier copies), define ``views`` and list every column.
 
-    Tables are written with ``saveAsTable(mode='overwrite')`` into ``database``
-    under the session's warehouse, so a rerun - also after a stop part-way -
-    replaces each table rather than appending to it.  Views are SQL texts over
+    Every run writes its tables to new folders and then points ``database`` at
+    them, so a rerun - in another application, or after a stop part-way - finds
+    nothing in its way and replaces each table rather than appending to it.  Views are SQL texts over
     the published table names, created with ``CREATE OR REPLACE``.  The result
     lists ``object_name, column_name, position, data_type`` for every table and
     view, from the catalog's metadata.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    folder = output_path(spark, database)
     for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        df.write.mode("overwrite").format("parquet").option("path", f"{folder}/{name}").saveAsTable(f"{database}.{name}")
     for name, sql in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
     rows = []
