@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from keystone.operators.relational import top_k
 from keystone.session import cut_lineage, state_path
 from keystone.sources.delimited import read_tsv, write_delimited
-from keystone.sources.snapshots import latest_snapshot, merge_snapshot
+from keystone.sources.keyed_table import merge_changes, read_keyed_table
 from keystone.sources.tables import read_table, table_path
 
 _S, _I = StringType(), IntegerType()
@@ -84,8 +84,8 @@ def merge_reviews(spark: SparkSession, delivered: DataFrame, table: str) -> Data
     oldest), then the greatest review_body; exact repeats collapse.  Merging
     the same rows again leaves the table as it is.
     """
-    merge_snapshot(spark, delivered.select(*REVIEW_SCHEMA.fieldNames()), table, ["review_id"], review_order())
-    return spark.read.schema(REVIEW_SCHEMA).parquet(latest_snapshot(spark, table))
+    merge_changes(delivered.select(*REVIEW_SCHEMA.fieldNames()), table, ["review_id"], review_order())
+    return read_keyed_table(spark, table, REVIEW_SCHEMA, ["review_id"], review_order())
 
 
 def run_category_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Structured Streaming jobs whose results are merged into keyed snapshot tables."""
+"""Structured Streaming jobs whose results are merged into keyed tables."""

@@ -2,7 +2,7 @@
 
 Each job reads its table's files as a stream, keeps its running aggregate in
 Spark's state store (no watermark: a late row still counts in its own month),
-and merges every micro-batch into a keyed snapshot table.  The entry points
+and merges every micro-batch into a keyed table.  The entry points
 return the table after the whole input has been consumed; running them again
 resumes from the saved progress and returns the same table.
 """
@@ -18,54 +18,45 @@ from keystone.plans.reviews import REVIEW_SCHEMA, passing_reviews
 from keystone.session import state_path
 from keystone.sources.pages import INVENTORY_PAGE_SCHEMA, page_summary
 from keystone.sources.tables import table_path
-from keystone.streaming.sink import file_stream, merge_into_table, read_table_state
-
-
-def _paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    base = state_path(spark, job, source)
-    return f"{base}/table", f"{base}/checkpoint"
+from keystone.streaming.sink import file_stream, merge_stream
 
 
 def monthly_counts_stream(spark: SparkSession, source: str) -> DataFrame:
     """Running clean interactions per (year, month) of ts in UTC; NULL ts is left out."""
-    table, checkpoint = _paths(spark, "qa_monthly_counts_stream", source)
+    state = state_path(spark, "qa_monthly_counts_stream", source)
     rows = clean_interactions(file_stream(spark, source, INTERACTION_SCHEMA)).where(F.col("ts").isNotNull())
     date = utc_date(F.col("ts"))
     counts = rows.groupBy(F.year(date).alias("year"), F.month(date).alias("month")).agg(
         F.count(F.lit(1)).alias("total_interactions")
     )
-    merge_into_table(counts, table, checkpoint, ["year", "month"])
-    return read_table_state(spark, table).select("year", "month", "total_interactions")
+    return merge_stream(counts, state, ["year", "month"]).select("year", "month", "total_interactions")
 
 
 def user_activity_stream(spark: SparkSession, source: str) -> DataFrame:
     """Running activity per user: clean rows as answerer plus clean rows as questioner."""
-    table, checkpoint = _paths(spark, "qa_user_activity_stream", source)
+    state = state_path(spark, "qa_user_activity_stream", source)
     rows = clean_interactions(file_stream(spark, source, INTERACTION_SCHEMA))
     users = rows.select(F.explode(F.array("answerer", "questioner")).alias("user_id"))
     totals = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_activity"))
-    merge_into_table(totals, table, checkpoint, ["user_id"])
-    return read_table_state(spark, table).select("user_id", "total_activity")
+    return merge_stream(totals, state, ["user_id"]).select("user_id", "total_activity")
 
 
 def review_ratings_stream(spark: SparkSession, source: str) -> DataFrame:
     """Running count and mean of star ratings of passing reviews per category."""
-    table, checkpoint = _paths(spark, "review_category_ratings_stream", source)
+    state = state_path(spark, "review_category_ratings_stream", source)
     rows = passing_reviews(file_stream(spark, source, REVIEW_SCHEMA)).where(F.col("star_rating").isNotNull())
     agg = rows.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("num_ratings"), F.sum("star_rating").cast("long").alias("rating_sum")
     )
-    merge_into_table(agg, table, checkpoint, ["product_category"])
-    state = read_table_state(spark, table)
-    return state.select("product_category", "num_ratings", (F.col("rating_sum") / F.col("num_ratings")).alias("avg_rating"))
+    sums = merge_stream(agg, state, ["product_category"])
+    return sums.select("product_category", "num_ratings", (F.col("rating_sum") / F.col("num_ratings")).alias("avg_rating"))
 
 
 def inventory_pages_upsert(spark: SparkSession, source: str) -> DataFrame:
     """Keep each set's newest landed page; an older page arriving later never replaces it."""
-    table, checkpoint = _paths(spark, "inventory_pages_upsert", source)
+    state = state_path(spark, "inventory_pages_upsert", source)
     pages = file_stream(spark, source, INVENTORY_PAGE_SCHEMA)
-    merge_into_table(pages, table, checkpoint, ["set_num"], order=F.struct(F.col("fetched_at")), output_mode="append")
-    return page_summary(read_table_state(spark, table))
+    return page_summary(merge_stream(pages, state, ["set_num"], order=["fetched_at"], output_mode="append"))
 
 
 def run_monthly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,27 @@
 """Run a streaming query to the end of its input, merging every micro-batch into a keyed table.
 
-Progress lives in the query's checkpoint folder and each micro-batch is merged
-with ``foreachBatch`` into a snapshot table (see ``keystone.sources.snapshots``)
-as a snapshot tagged with the batch's epoch.  A restart resumes from the last
-committed batch; a batch that is replayed after a failure merges onto the
-snapshot that preceded it, so no row is lost or counted twice.
+Progress lives in the query's checkpoint folder, and ``foreachBatch`` merges the
+rows of each micro-batch, tagged with its epoch, into a table of changes (see
+``keystone.sources.keyed_table``).  A restart resumes after the last committed
+batch.  A batch that is replayed after a failure writes the same rows for the
+same epoch again, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from keystone.sources.snapshots import latest_snapshot, merge_snapshot
+from keystone.sources.keyed_table import merge_changes, read_keyed_table
 
 EPOCH_COL = "_epoch"
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Read landed Parquet files under ``path`` as a stream, ``files_per_batch`` files per micro-batch.
+def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read landed Parquet files under ``path`` as a stream.
 
     ``path`` is a folder of landed files; a single file is read by streaming its
     folder filtered to that file's name.
@@ -29,48 +29,33 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         reader = reader.option("pathGlobFilter", p.getName())
         path = p.getParent().toString()
     return reader.parquet(path)
 
 
-def merge_into_table(
-    stream: DataFrame,
-    table: str,
-    checkpoint: str,
-    key: Sequence[str],
-    order: Column | None = None,
-    output_mode: str = "update",
-) -> None:
-    """Process everything available now, then stop.
+def merge_stream(stream: DataFrame, state: str, key: Sequence[str], order: Sequence[str] = (), output_mode: str = "update") -> DataFrame:
+    """Process everything available now, then stop and return the table.
 
-    With ``order`` the row with the greatest order wins per key; without it the
-    newest batch's row wins (the rows an aggregation emits in update mode carry
-    the key's new running value).
+    Per key the row with the greatest ``order`` columns wins, then the one of
+    the newest batch: the rows an aggregation emits in update mode carry the
+    key's new running value.  Table and progress live under ``state``.
     """
+    table = f"{state}/changes"
+    newest = F.struct(*order, EPOCH_COL)
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        if order is None:
-            tagged = batch.withColumn(EPOCH_COL, F.lit(epoch).cast("long"))
-            merge_snapshot(batch.sparkSession, tagged, table, key, F.struct(F.col(EPOCH_COL)), epoch=epoch)
-        else:
-            merge_snapshot(batch.sparkSession, batch, table, key, order, epoch=epoch)
+        merge_changes(batch.withColumn(EPOCH_COL, F.lit(epoch).cast("long")), table, key, newest)
 
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(merge_batch)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{state}/progress")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def read_table_state(spark: SparkSession, table: str) -> DataFrame:
-    snap = latest_snapshot(spark, table)
-    if snap is None:
-        raise RuntimeError(f"no complete snapshot under {table}")
-    df = spark.read.parquet(snap)
-    return df.drop(EPOCH_COL) if EPOCH_COL in df.columns else df
+    schema = StructType(stream.schema.fields).add(EPOCH_COL, LongType())
+    return read_keyed_table(stream.sparkSession, table, schema, key, newest).drop(EPOCH_COL)
