@@ -16,10 +16,10 @@ from keystone.functions.hashing import seeded_hash
 from keystone.operators import trees
 from keystone.operators.linear import fit_least_squares, fit_least_squares_leave_one_group_out
 from keystone.operators.metrics import accuracy_value, regression_metrics
-from keystone.operators.models import cross_validate, fit_forest, fit_svm, normalized, summarize_cv
+from keystone.operators.models import FittedClassifier, cross_validate, fit_forest, fit_svm, normalized, summarize_cv, with_svm_inputs
 from keystone.operators.pca import pca_summary
 from keystone.operators.relational import dense_index
-from keystone.session import cut_lineage, output_path
+from keystone.session import cut_lineage, output_path, write_through
 from keystone.sources.delimited import write_delimited
 from keystone.sources.labeled import read_labeled
 from keystone.sources.tables import read_table
@@ -119,107 +119,133 @@ def _two_accuracies(spark: SparkSession, model, train: DataFrame, test: DataFram
     return spark.createDataFrame([(model.accuracy(train), model.accuracy(test))], "train_accuracy double, test_accuracy double")
 
 
+def default_forest(train: DataFrame) -> FittedClassifier:
+    return fit_forest(train, FEATURES, LABEL, trees=10)
+
+
 def forest_classifier(obs: DataFrame) -> DataFrame:
     train, test = train_test(obs)
-    model = fit_forest(cut_lineage(train), FEATURES, LABEL, trees=10)
-    return _two_accuracies(obs.sparkSession, model, train, test)
+    train = write_through(train)
+    return _two_accuracies(obs.sparkSession, default_forest(train), train, test)
 
 
-def feature_ranking(obs: DataFrame) -> DataFrame:
-    train, _ = train_test(obs)
-    model = fit_forest(cut_lineage(train), FEATURES, LABEL, trees=10)
-    imp = model.model.featureImportances.toArray()
+def importance_table(spark: SparkSession, forest: FittedClassifier) -> DataFrame:
+    """Importance of each feature and its rank; equal importances rank by position."""
+    imp = forest.model.featureImportances.toArray()
     order = sorted(range(len(imp)), key=lambda j: (-imp[j], j))
-    rank = {j: r + 1 for r, j in enumerate(order)}
-    return obs.sparkSession.createDataFrame(
-        [(j, float(imp[j]), rank[j]) for j in range(len(imp))], "feature int, importance double, rank int"
+    return spark.createDataFrame(
+        [(j, float(imp[j]), order.index(j) + 1) for j in range(len(imp))], "feature int, importance double, rank int"
     )
 
 
+def feature_ranking(obs: DataFrame) -> DataFrame:
+    train, _ = train_test(obs)
+    return importance_table(obs.sparkSession, default_forest(write_through(train)))
+
+
 def normalize_rows(obs: DataFrame) -> DataFrame:
     rows = complete_rows(obs)
     return rows.select("row_id", F.array(*normalized(FEATURES)).alias("features"), LABEL)
 
 
 def svm_classifier(obs: DataFrame, kernel: str, c: float = 1.0) -> DataFrame:
-    train, test = train_test(obs)
-    train = cut_lineage(train)
-    model = fit_svm(train, FEATURES, LABEL, c=c, kernel=kernel, gamma=1.0 / len(FEATURES))
-    return _two_accuracies(obs.sparkSession, model, train, test)
+    train, test = (with_svm_inputs(rows, FEATURES, kernel) for rows in train_test(obs))
+    train = write_through(train)
+    return _two_accuracies(obs.sparkSession, fit_svm(train, f"{kernel}_vec", LABEL, c), train, test)
 
 
-def _svm_fit(rows: DataFrame, s: dict):
-    return fit_svm(rows, FEATURES, LABEL, c=s["c"], kernel=s["kernel"], gamma=1.0 / len(FEATURES))
+def _svm_fit(rows: DataFrame, s: dict) -> FittedClassifier:
+    return fit_svm(rows, f"{s['kernel']}_vec", LABEL, s["c"])
 
 
-def _forest_fit(rows: DataFrame, s: dict):
+def _forest_fit(rows: DataFrame, s: dict) -> FittedClassifier:
     return fit_forest(rows, FEATURES, LABEL, trees=s["trees"], max_depth=s["depth"])
 
 
-def _grid(obs: DataFrame, grid, fit, tie_key):
-    train, test = train_test(obs)
-    train = cut_lineage(stratified_folds(train))
-    results = cross_validate(train, "fold", list(range(CV_FOLDS)), grid, fit, LABEL)
-    summary = summarize_cv(results, grid)
-    best = max(summary, key=lambda r: (round(r["mean_accuracy"], 12), tie_key(r["setting"])))
-    model = fit(train, best["setting"])
-    return train, test, summary, best, model
+def _score_settings(train: DataFrame, grid: list[dict], fit) -> list[dict]:
+    return summarize_cv(cross_validate(train, "fold", list(range(CV_FOLDS)), grid, fit, LABEL), grid)
+
 
+def _best_setting(summary: list[dict], tie_key) -> dict:
+    return max(summary, key=lambda r: (round(r["mean_accuracy"], 12), tie_key(r["setting"])))
 
-def svm_grid_search(obs: DataFrame) -> DataFrame:
-    train, test, _, best, model = _grid(obs, SVM_GRID, _svm_fit, lambda s: (s["kernel"] == "linear", -s["c"]))
+
+def svm_grid_search(obs: DataFrame, grid: list[dict] = SVM_GRID) -> DataFrame:
+    """Choose kernel and penalty by cross-validation; ties go to linear, then the smaller C."""
+    train, test = train_test(obs)
+    train = stratified_folds(train)
+    for kernel in ("linear", "rbf"):
+        train, test = (with_svm_inputs(rows, FEATURES, kernel) for rows in (train, test))
+    train = write_through(train)
+    best = _best_setting(_score_settings(train, grid, _svm_fit), lambda s: (s["kernel"] == "linear", -s["c"]))
     s = best["setting"]
+    model = _svm_fit(train, s)
     return obs.sparkSession.createDataFrame(
         [(s["kernel"], float(s["c"]), best["mean_accuracy"], model.accuracy(train), model.accuracy(test))],
         "kernel string, c double, mean_cv_accuracy double, train_accuracy double, test_accuracy double",
     )
 
 
-def forest_grid_search(obs: DataFrame) -> DataFrame:
-    train, test, _, best, model = _grid(obs, FOREST_GRID, _forest_fit, lambda s: (-s["trees"], -s["depth"]))
+def forest_grid_table(train: DataFrame, test: DataFrame, summary: list[dict]) -> DataFrame:
+    """The best forest setting, refitted; ties go to fewer trees, then the smaller depth."""
+    best = _best_setting(summary, lambda s: (-s["trees"], -s["depth"]))
     s = best["setting"]
-    return obs.sparkSession.createDataFrame(
-        [(s["trees"], s["depth"], best["mean_accuracy"], model.accuracy(test))],
+    return train.sparkSession.createDataFrame(
+        [(s["trees"], s["depth"], best["mean_accuracy"], _forest_fit(train, s).accuracy(test))],
         "num_trees int, max_depth int, mean_cv_accuracy double, test_accuracy double",
     )
 
 
+def cv_report_table(spark: SparkSession, summary: list[dict]) -> DataFrame:
+    """Score, fit time and rank of every forest setting."""
+    scores = [r["mean_accuracy"] for r in summary]
+    rows = [
+        (r["setting"]["trees"], r["setting"]["depth"], r["mean_accuracy"], r["mean_fit_seconds"], 1 + sum(o > r["mean_accuracy"] for o in scores))
+        for r in summary
+    ]
+    return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_test_score double, mean_fit_seconds double, rank int")
+
+
+def forest_grid_search(obs: DataFrame) -> DataFrame:
+    train, test = train_test(obs)
+    train = write_through(stratified_folds(train))
+    return forest_grid_table(train, test, _score_settings(train, FOREST_GRID, _forest_fit))
+
+
 def cv_report(obs: DataFrame) -> DataFrame:
-    train, _ = train_test(obs)
-    train = cut_lineage(stratified_folds(train))
-    summary = summarize_cv(cross_validate(train, "fold", list(range(CV_FOLDS)), FOREST_GRID, _forest_fit, LABEL), FOREST_GRID)
-    rows = []
-    for r in summary:
-        higher = sum(1 for o in summary if o["mean_accuracy"] > r["mean_accuracy"])
-        rows.append((r["setting"]["trees"], r["setting"]["depth"], r["mean_accuracy"], r["mean_fit_seconds"], 1 + higher))
-    return obs.sparkSession.createDataFrame(
-        rows, "num_trees int, max_depth int, mean_test_score double, mean_fit_seconds double, rank int"
-    )
+    train = write_through(stratified_folds(train_test(obs)[0]))
+    return cv_report_table(obs.sparkSession, _score_settings(train, FOREST_GRID, _forest_fit))
 
 
-def model_selection_report(obs: DataFrame) -> DataFrame:
-    """The whole model-selection run as ``(section, name, value)`` rows."""
-    out = []
+def model_selection_report(obs: DataFrame, forest_grid: list[dict] = FOREST_GRID, svm_grid: list[dict] = SVM_GRID) -> DataFrame:
+    """The whole model selection as ``(section, name, value)`` rows.
 
-    def add(section, df):
-        for row in df.collect():
-            d = row.asDict()
-            for k, v in d.items():
-                if isinstance(v, (int, float)) and not isinstance(v, bool):
-                    label = ",".join(f"{kk}={d[kk]}" for kk in d if kk in ("component", "feature", "num_trees", "max_depth", "kernel", "c"))
-                    out.append((section, f"{k}[{label}]" if label else k, float(v)))
-
-    split = with_split(complete_rows(obs)).groupBy("split").count()
-    for r in split.collect():
-        out.append(("split", f"rows[{r['split']}]", float(r["count"])))
-    add("linear_classifier", linear_classifier(obs))
-    add("forest_classifier", forest_classifier(obs))
-    add("feature_ranking", feature_ranking(obs))
-    add("svm_grid_search", svm_grid_search(obs))
-    add("forest_grid_search", forest_grid_search(obs))
-    add("cv_report", cv_report(obs))
-    add("pca_summary", pca_summary(complete_rows(obs), FEATURES))
-    return obs.sparkSession.createDataFrame(out, "section string, name string, value double")
+    One default forest gives accuracies and importances, and one
+    cross-validation gives the forest grid and its report.
+    """
+    spark = obs.sparkSession
+    train, test = train_test(obs)
+    train = write_through(stratified_folds(train))
+    forest = default_forest(train)
+    summary = _score_settings(train, forest_grid, _forest_fit)
+    sections = {
+        "split": with_split(complete_rows(obs)).groupBy("split").agg(F.count(F.lit(1)).alias("rows")),
+        "linear_classifier": linear_classifier(obs),
+        "forest_classifier": _two_accuracies(spark, forest, train, test),
+        "feature_ranking": importance_table(spark, forest),
+        "svm_grid_search": svm_grid_search(obs, svm_grid),
+        "forest_grid_search": forest_grid_table(train, test, summary),
+        "cv_report": cv_report_table(spark, summary),
+        "pca_summary": pca_summary(complete_rows(obs), FEATURES),
+    }
+    keys = ("split", "component", "feature", "num_trees", "max_depth", "kernel", "c")
+    out = []
+    for section, table in sections.items():
+        for row in table.collect():
+            values = row.asDict()
+            label = ",".join(f"{k}={values[k]}" for k in values if k in keys)
+            out += [(section, f"{k}[{label}]" if label else k, float(v)) for k, v in values.items() if k not in keys and v is not None]
+    return spark.createDataFrame(out, "section string, name string, value double")
 
 
 # regression
