@@ -30,13 +30,10 @@ WORD = re.compile(r"\w+")
 STEM_LENGTHS = (4, 5, 6)
 #: Labelled rows that voters and models are fitted on.
 SAMPLE_ROWS = 12_000
-MOST_VOTERS = 64
-#: Toxic rows that a term must stand in to vote, as a number and as a share of them.
-MIN_HITS, MIN_SHARE = 4, 0.02
+#: Toxic rows that a term must stand in to vote.  A number, not a share, so that small languages get voters too.
+MIN_HITS = 4
 #: How often a voter is taken to be right before any votes are compared.
 PRIOR_ACCURACY = 0.9
-#: Terms of toxic documents that are looked up in clean ones.
-MOST_TERMS = 20_000
 
 
 @dataclass
@@ -84,30 +81,21 @@ def _beginnings(words: Column, length: int) -> Column:
 
 
 def choose_voters(sample: DataFrame) -> list[str]:
-    """Terms of ``text, toxic`` that cover the toxic rows best and hit hardly any clean row."""
+    """Terms of ``text, toxic`` that stand in several toxic rows and hardly any clean row."""
     classes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(classes) < 2:
         return []
     terms = sample.select("toxic", F.explode(terms_of(F.col("text"))).alias("term"))
-    frequent = (
-        terms.where("toxic = 1").groupBy("term").agg(F.count("*").alias("hits"))
-        .where(F.col("hits") >= max(MIN_HITS, MIN_SHARE * classes[1])).orderBy(F.desc("hits"), "term").limit(MOST_TERMS)
-    )
-    clean = terms.where("toxic = 0").join(F.broadcast(frequent.select("term")), "term").groupBy("term").agg(
-        F.count("*").alias("misses")
-    )
-    rated = frequent.join(clean, "term", "left").fillna(0, ["misses"])
+    rated = terms.groupBy("term").agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
     share = F.col("hits") / classes[1] / (F.col("hits") / classes[1] + F.col("misses") / classes[0])
-    best = [
-        (r["term"], r["hits"])
-        for r in rated.where(share >= 0.99).orderBy(F.desc("hits"), F.length("term"), "term").limit(1000).collect()
-    ]
-    voters: list[str] = []
-    for term, hits in best:
+    best = rated.where((F.col("hits") >= MIN_HITS) & (share >= 0.99)).orderBy(F.desc("hits"), F.length("term"), "term")
+    voters: dict[str, None] = {}
+    for (term,) in best.select("term").collect():
         # A word or a shorter beginning already speaks for the terms that start with it.
-        if not any(term.startswith(v.rstrip("*")) for v in voters):
-            voters.append(term)
-    return voters[:MOST_VOTERS]
+        word = term.rstrip("*")
+        if not any(word[:n] in voters or word[:n] + "*" in voters for n in range(1, len(word) + 1)):
+            voters[term] = None
+    return list(voters)
 
 
 def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -118,7 +106,8 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
     Expectation-maximisation estimates how often
     each fires in either class, starting from as many imagined votes of
     ``PRIOR_ACCURACY`` as it has real ones.  Voters that agree beyond what the classes explain share one weight:
-    each counts by one over its summed positive partial correlations.
+    each counts by one over the votes that come along with one of its own.  Rare
+    voters thus lean on a frequent one without taking weight from it.
     """
     any_vote = votes.any(axis=1)
     posterior = np.where(any_vote, 0.9, 0)
@@ -131,16 +120,16 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
         evidence = votes @ (weight * np.log(fires[0] / fires[1]))
         new = np.where(any_vote, 1 / (1 + np.exp(-np.clip(evidence, -30, 30))), 0)
         rest = votes - new[:, None] * fires[0] - (1 - new)[:, None] * fires[1]
-        spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
-        correlation = (rest.T @ rest) / len(rest) / np.outer(spread, spread)
-        weight = 1 / np.maximum(1, np.where(correlation > 0.2, correlation, 0).sum(axis=0))
+        common = rest.T @ rest
+        along = common / (np.diag(common) + 1e-9)
+        weight = 1 / np.maximum(1, np.where(along > 0.2, along, 0).sum(axis=0))
         if np.abs(new - posterior).max() < 1e-6:
             break
         posterior = new
     return posterior
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 0.001, rounds: int = 50) -> np.ndarray:
+def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 0.1, rounds: int = 50) -> np.ndarray:
     """Weights, the bias last, of a logistic regression on soft labels by Newton's method."""
     x = np.column_stack([features, np.ones(len(features))])
     w = np.zeros(x.shape[1])

@@ -155,6 +155,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.fit(docs.where("toxic = 0")).voters == []
 
 
+def test_rare_toxic_terms_vote_beside_frequent_ones(spark):
+    """A small language has its own insult in one of a hundred toxic rows; all rows are made up."""
+    rows = [(i, f"plain words {i} " + ("clownish person" if i % 2 else "good day"), i % 2) for i in range(1200)]
+    rows += [(2000 + i, f"otras palabras {i} " + ("payaso" if i % 2 else "bueno"), i % 2) for i in range(12)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = spark.createDataFrame([("palabras payaso",), ("palabras bueno",)], "text string")
+    assert [r[0] >= 0.7 for r in texts.select(toxicity.score(F.col("text"), model)).collect()] == [True, False]
+
+
 def test_license_notices_and_their_wording(spark, docs):
     notice = "Intro\nThis work is licensed under the GNU General Public License, version 3.\nEnd"
     found = license_scan.find_licenses(docs.union(spark.createDataFrame([(50, notice, "")], docs.schema))).collect()
