@@ -63,7 +63,8 @@ def territories(raw: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndar
         width += step
     valid = np.ones(n + window, bool)
     for i in range(1, window):
-        valid[np.maximum(ends - i, 0)] = False
+        # Empty texts at the beginning end at 0; no start lies before that.
+        valid[(ends - i)[ends >= i]] = False
     starts = np.flatnonzero(valid[:n])
     if not len(starts):
         return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 2

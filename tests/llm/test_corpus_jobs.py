@@ -132,6 +132,14 @@ def test_repeated_windows_equal_brute_force(spark, docs):
     assert got == expected
 
 
+def test_repeats_after_empty_texts_are_found_from_their_first_byte(spark):
+    text = "".join(chr(97 + i * i % 23) for i in range(50))
+    rows = [(0, None), (1, ""), (2, text), (3, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["n_removed"] for r in repeated_windows.remove_repeats(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 50}
+
+
 def test_vector_search_equals_brute_force(spark):
     random = np.random.default_rng(5)
     vectors = [random.integers(-9, 9, 12).tolist() for _ in range(300)]
