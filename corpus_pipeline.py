@@ -16,6 +16,7 @@ from keystone.session import write_through
 from keystone.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
+SEQUENCE_TOKENS = 1024
 
 
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
@@ -51,8 +52,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack what is left into sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keep_ids=False)
+    """Tokenise what is left and join it to padded training sequences of up to 1,024 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.build_sequences(packing.pack_documents(docs, vocabulary, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 STAGES = [
