@@ -1,15 +1,15 @@
 """License scans by conditional compression.
 
 Text that follows a license template costs almost nothing once a compressor
-knows the template.  Each paragraph of a document is compressed alone and with
-every template as a raw dictionary; templates are ranked by the bytes they save.
-The best one is confirmed by exact comparison: the words that the paragraph and
-the template's closest stretch don't share are listed, and a match needs few.
-
-A paragraph goes to the compressor only if it holds a five-word sequence of some
-template, in any case and punctuation; a paragraph without one can't be
-confirmed.  Null and empty texts have no matches.  Equal savings go to the
-template named first.
+knows the template.  A block of text is a candidate where it shares five-word
+sequences with a template, in any case and punctuation, wherever it stands in its
+line.  With a few words around it, it is compressed alone and with the template as
+a raw dictionary, and must save enough bytes.  An exact comparison confirms it: the
+words that the block and the template's closest stretch don't share are listed, and
+a match needs few.
+
+Of confirmed blocks that overlap, the one that saves most bytes stays; equal savings
+go to the template named first.  Null and empty texts have no matches.
 """
 
 from __future__ import annotations
@@ -41,16 +41,19 @@ TEMPLATES = {
     "Released under the MIT License.",
 }
 WORD = re.compile(r"\w+")
-#: Share of a paragraph's compressed size that the best template must save.
+PUNCTUATION = re.compile(r"[^\w\s]*")
+#: Share of a block's compressed size that the template must save.
 LEAST_SAVING = 0.3
 #: Differing words allowed for each word of the template's stretch.
 MOST_DIFFERENCES = 0.2
 SEQUENCE = 5
+#: Words on either side that are compressed with a block, so that a chance sequence in other text saves less.
+AROUND = 2
 FOUND = "doc_id long, start long, end long, license string, saving double, missing array<string>, added array<string>"
 
 
-def _sequences(words: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(words[i : i + SEQUENCE]) for i in range(len(words) - SEQUENCE + 1)}
+def _sequences(words: list[str]) -> list[tuple[str, ...]]:
+    return [tuple(words[i : i + SEQUENCE]) for i in range(len(words) - SEQUENCE + 1)]
 
 
 class Scanner:
@@ -59,43 +62,80 @@ class Scanner:
     def __init__(self, templates: dict[str, str]):
         self.plain = zstandard.ZstdCompressor(level=3)
         self.words = {name: WORD.findall(text.lower()) for name, text in templates.items()}
-        self.known = set().union(*map(_sequences, self.words.values()))
+        #: Where each five-word sequence stands in each template.
+        self.known: dict[tuple[str, ...], dict[str, list[int]]] = {}
+        for name, words in self.words.items():
+            for place, sequence in enumerate(_sequences(words)):
+                self.known.setdefault(sequence, {}).setdefault(name, []).append(place)
         self.primed = {}
         for name, text in templates.items():
             raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.primed[name] = zstandard.ZstdCompressor(level=3, dict_data=raw)
 
     def scan(self, text: str) -> Iterator[tuple[int, int, str, float, list[str], list[str]]]:
-        """Confirmed paragraphs: start, end, license, saving, and the words missing from and added to the template."""
+        """Confirmed blocks: start, end, license, saving, and the words missing from and added to the template."""
         start = 0
         for line in text.split("\n"):
-            words = WORD.findall(line.lower())
-            if any(tuple(words[i : i + SEQUENCE]) in self.known for i in range(len(words) - SEQUENCE + 1)):
-                yield from self._confirm(start, line, words)
+            if any(x in self.known for x in _sequences(WORD.findall(line.lower()))):
+                for a, b, *rest in self._scan_line(line):
+                    yield start + a, start + b, *rest
             start += len(line) + 1
 
-    def _confirm(self, start: int, line: str, words: list[str]) -> Iterator[tuple]:
-        data = line.encode()
+    def _scan_line(self, line: str) -> list[tuple]:
+        places = [m.span() for m in WORD.finditer(line)]
+        words = [line[a:b].lower() for a, b in places]
+        found = [x for block in self._candidates(words) if (x := self._confirm(line, places, words, *block))]
+        kept: list[tuple] = []
+        better: list[tuple] = []
+        for _, block in sorted(found, key=lambda x: -x[0]):
+            if all(block[1] <= other[0] or other[1] <= block[0] for other in better):
+                kept.append(block)
+            better.append(block)
+        if kept:
+            # A block that overlaps a better one can hold a notice beside it.
+            edges = [0, *[x for block in sorted(kept) for x in block[:2]], len(line)]
+            for start, end in zip(edges[::2], edges[1::2]):
+                kept += [(start + a, start + b, *rest) for a, b, *rest in self._scan_line(line[start:end])]
+        return sorted(kept)
+
+    def _candidates(self, words: list[str]) -> list[tuple[str, int, int]]:
+        """Template, first word and end of each run of sequences that follow each other as in the template."""
+        runs: dict[str, list[list[int]]] = {name: [] for name in self.words}
+        for i, sequence in enumerate(_sequences(words)):
+            for name, places in self.known.get(sequence, {}).items():
+                last = runs[name][-1] if runs[name] else None
+                # Behind a wider gap, more words differ than a match may have.
+                near = last and i + SEQUENCE - last[1] <= 2 * SEQUENCE + MOST_DIFFERENCES * len(self.words[name])
+                later = [p for p in places if near and p > last[2]]
+                if later:
+                    last[1:] = i + SEQUENCE, later[0]
+                else:
+                    runs[name].append([i, i + SEQUENCE, places[0]])
+        return [(name, first, end) for name, found in runs.items() for first, end, _ in found]
+
+    def _confirm(self, line: str, places: list, words: list[str], name: str, first: int, end: int) -> tuple | None:
+        """Bytes saved and the block as :meth:`scan` returns it, if it passes."""
+        low, high = max(0, first - AROUND), min(len(words), end + AROUND)
+        data = line[places[low][0] : places[high - 1][1]].encode()
         alone = len(self.plain.compress(data))
-        savings = {name: 1 - len(c.compress(data)) / alone for name, c in self.primed.items()}
-        for name in sorted(savings, key=savings.get, reverse=True):
-            if savings[name] < LEAST_SAVING:
-                return
-            blocks = difflib.SequenceMatcher(None, self.words[name], words, autojunk=False).get_matching_blocks()
-            blocks = [b for b in blocks if b.size >= 2]
-            if not blocks:
-                continue
+        saved = alone - len(self.primed[name].compress(data))
+        if saved < LEAST_SAVING * alone:
+            return None
+        # Words around the run may belong to an edited notice or to other text.
+        for low, high in ((max(0, first - SEQUENCE), end + SEQUENCE), (first, end)):
+            matcher = difflib.SequenceMatcher(None, self.words[name], words[low:high], autojunk=False)
+            blocks = [b for b in matcher.get_matching_blocks() if b.size >= 2]
             a, b = blocks[0], blocks[-1]
-            ours, theirs = self.words[name][a.a : b.a + b.size], words[a.b : b.b + b.size]
-            same = sum(x.size for x in blocks)
-            if len(ours) + len(theirs) - 2 * same <= MOST_DIFFERENCES * len(ours):
-                missing = [w for w in ours if w not in theirs]
-                yield start, start + len(line), name, savings[name], missing, [w for w in theirs if w not in ours]
-                return
+            ours, theirs = self.words[name][a.a : b.a + b.size], words[low + a.b : low + b.b + b.size]
+            if len(ours) + len(theirs) - 2 * sum(x.size for x in blocks) <= MOST_DIFFERENCES * len(ours):
+                stop = PUNCTUATION.match(line, places[low + b.b + b.size - 1][1]).end()
+                missing, added = [w for w in ours if w not in theirs], [w for w in theirs if w not in ours]
+                return saved, (places[low + a.b][0], stop, name, saved / alone, missing, added)
+        return None
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """License notices in ``doc_id, text``: the paragraph's place, the license, and how its wording differs."""
+    """License notices in ``doc_id, text``: the block's place, the license, and how its wording differs."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates)

@@ -176,3 +176,11 @@ def test_license_notices_and_their_wording(spark, docs):
     notice = "Intro\nThis work is licensed under the GNU General Public License, version 3.\nEnd"
     found = license_scan.find_licenses(docs.union(spark.createDataFrame([(50, notice, "")], docs.schema))).collect()
     assert [(r["doc_id"], r["license"], notice[r["start"] : r["end"]]) for r in found] == [(50, "GPL-3.0", notice.split("\n")[1])]
+
+
+def test_all_notices_inside_one_long_line_are_found():
+    plain = " ".join(f"word{i} of other text" for i in range(200))
+    notices = [license_scan.TEMPLATES["CC-BY-4.0"], "This work is licensed under the GNU General Public License, version 3."]
+    text = f"{plain} {notices[0]} {plain} {notices[1]} {notices[0]} {plain}"
+    found = [(name, text[a:b]) for a, b, name, *_ in license_scan.Scanner(license_scan.TEMPLATES).scan(text)]
+    assert found == [("CC-BY-4.0", notices[0]), ("GPL-3.0", notices[1]), ("CC-BY-4.0", notices[0])]
