@@ -27,11 +27,15 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """A hash of each word of UTF-8 ``data``: A-Z count as a-z, blanks and control white space separate."""
+def word_hashes(data: bytes, separates: np.ndarray = _is_space) -> np.ndarray:
+    """A hash of each word of UTF-8 ``data``: A-Z count as a-z.
+
+    ``separates`` tells of each byte whether it stands between words, as blanks and
+    control white space do.
+    """
     raw = np.frombuffer(data, np.uint8)
     inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = ~_is_space[raw]
+    inside[1:-1] = ~separates[raw]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     out = [np.zeros(0, np.uint64)]
