@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 ROWS = 1_000
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 
 
 def limit_batches(spark: SparkSession) -> None:

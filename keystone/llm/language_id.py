@@ -106,7 +106,7 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Mode
     # One row a language: far smaller than the model itself.
     sizes = F.broadcast(labelled.sparkSession.createDataFrame(list(rows.items()), "lang string, rows long"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("rows") < rows_per_language * 1_000_000
-    sample = labelled.join(sizes, "lang").where(draw).select("lang", "text").repartition("text")
+    sample = labelled.join(sizes, "lang").where(draw).repartition("doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -121,7 +121,7 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Mode
             hit = np.flatnonzero(counts)
             yield pa.record_batch([pa.array([lang] * len(hit), pa.string()), pa.array(hit), pa.array(counts[hit])], ["lang", "bucket", "n"])
 
-    counted = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    counted = sample.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = counted.toArrow()
     languages = sorted(set(table["lang"].to_pylist()))
     place = {lang: i for i, lang in enumerate(languages)}

@@ -38,7 +38,7 @@ from keystone.sources.tables import read_table
 
 #: Bytes of the string that stands for a window.
 DIGIT = 20
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
 _values = np.random.default_rng(31_337).integers(0, 2**64, 256, np.uint64)
 
 
@@ -279,8 +279,12 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     return copies.union(_edge_windows(docs, edges, window))
 
 
-def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Add ``kept`` (the remaining bytes of ``text``), ``n_removed`` and ``n_spans`` to ``docs``."""
+def cut_repeats(docs: DataFrame, window: int = 50, whole_characters: bool = False) -> DataFrame:
+    """Each document as ``row``, with ``cut``: ``kept`` (the remaining bytes of its text), ``n_removed`` and ``n_spans``.
+
+    With ``whole_characters``, a character of several bytes goes as soon as one of
+    them does, so that what is left is text.
+    """
     limit_batches(docs.sparkSession)
     spans = repeated_spans(docs, window).groupBy(F.col("doc_id").alias("span_id")).agg(
         F.collect_list(F.struct("start", "length")).alias("spans")
@@ -297,16 +301,25 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 np.add.at(change, start, 1)
                 np.add.at(change, start + length, -1)
             gone = np.cumsum(change)[:-1] > 0
+            if whole_characters and gone.any():
+                first = np.flatnonzero(raw & 0xC0 != 0x80)
+                gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(first, append=len(raw)))
             runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
             rows.append({"kept": raw[~gone].tobytes(), "n_removed": int(gone.sum()), "n_spans": runs})
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    joined = docs.join(spans, docs["doc_id"] == spans["span_id"], "left").withColumn("cut", cut("text", "spans"))
-    return joined.select(*[docs[c] for c in docs.columns], "cut.*")
+    # Within a struct, no column of the documents can clash with the added ones.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return rows.join(spans, F.col("row.doc_id") == F.col("span_id"), "left").select("row", cut("row.text", "spans").alias("cut"))
+
+
+def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    """``doc_id`` and ``text`` of all documents with ``kept``, ``n_removed`` and ``n_spans``."""
+    return cut_repeats(docs.select("doc_id", "text"), window).select("row.*", "cut.*")
 
 
 def run_remove_repeats(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Sizes and digests of all documents without the windows that earlier ones hold."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window)
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), window)
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")
     return cut.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -6,7 +6,7 @@ import numpy as np
 
 #: Odd multipliers for hashes modulo 2^64.
 BYTE_FACTOR, WORD_FACTOR = 0x9E3779B97F4A7C1B, 0xD1342543DE82EF95
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
 _table = np.random.default_rng(7_919).integers(0, 2**64, 256, np.uint64)
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32

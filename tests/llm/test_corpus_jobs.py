@@ -85,8 +85,30 @@ def test_exact_personal_data_equals_plain_patterns():
     text = "a.b@c.de x@y +1 (212) 555-0100 4111 1111 1111 1111, 1.2.3.4 300.1.1.1 +1 (212) 555-0100 4111111111111111 é@b.c"
     spans = [(k, text[a:b]) for k, a, b in pii.exact_spans(text)]
     assert spans[:2] == [("email", "a.b@c.de"), ("ip", "1.2.3.4")]
-    assert ("card", "4111 1111 1111 1111") not in spans or text.count("4111 1111") == 1
     assert pii.exact_spans("") == [] and pii.exact_spans("1" * 50_000) == []
+    assert [s[0] for s in pii.exact_spans("0" * 5_000 + ".1.1.1")] == ["ip"]
+
+
+#: What counts as each kind, as plain patterns.
+PERSONAL = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 16 <= len(re.sub("[^0-9]", "", t)) <= 19 and luhn(re.sub("[^0-9]", "", t))),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 8 <= len(re.sub("[^0-9]", "", t)) <= 15),
+}
+
+
+def luhn(digits: str) -> bool:
+    return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_exact_personal_data_equals_brute_force():
+    random = np.random.default_rng(11)
+    parts = ["a", "@", ".", "-", "+", " ", "(", ")", "1", "25", "255", "4111 1111 1111 1111", "4111111111111111", "b.c", "é", "\n", "1.2.3.4"]
+    for _ in range(5_000):
+        text = "".join(random.choice(parts, random.integers(1, 25)))
+        plain = [(k, *m.span()) for k, (p, fits) in PERSONAL.items() for m in re.finditer(p, text) if fits(m[0])]
+        assert pii.exact_spans(text) == plain, text
 
 
 def test_votes_add_secrets_and_crowded_numbers(spark):
