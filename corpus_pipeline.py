@@ -1,14 +1,17 @@
 """Clean a document corpus and pack it into training sequences.
 
 Each stage reads what the one before it kept, as a written table, and all but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``.  Documents with a null text pass
+every filter and are packed as empty ones.  Of equal texts the one with the
+smallest id stays.  Document ids must be unique; further columns, whatever their
+names, are kept until the texts are packed.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystone.llm import ngram_join, packing, pii, repeated_windows, toxicity
@@ -19,10 +22,10 @@ TOXIC_SCORE = 0.7
 SEQUENCE_TOKENS = 1024
 
 
-def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
+def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with a new text and its length."""
-    changed = docs.withColumn("text", F.col(text)).withColumn("n_chars", F.char_length("text").cast("long"))
-    return changed.select(*columns)
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,17 +41,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove 50-byte windows that an earlier document holds; bytes of cut characters go too."""
-    cut = repeated_windows.remove_repeats(docs)
-    kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, kept).otherwise(F.col("text"))
-    return _with_text(cut.withColumn("kept", text), "kept", docs.columns)
+    """Remove 50-byte windows that an earlier document holds, with all characters that they touch."""
+    cut = repeated_windows.cut_repeats(docs, whole_characters=True)
+    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept").cast("string")).otherwise(F.col("row.text"))
+    changed = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return cut.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    found = docs.withColumn("spans", pii.find_spans(F.col("text"), pii.fit(docs)))
-    return _with_text(found.withColumn("clean", pii.redact(F.col("text"), F.col("spans"))), "clean", docs.columns)
+    return _with_text(docs, pii.redact(F.col("text"), pii.find_spans(F.col("text"), pii.fit(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
