@@ -13,6 +13,11 @@ def utc_date(epoch_seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
+def year_start(year: Column) -> Column:
+    """1 January of a year given as a number or as text; NULL for anything else."""
+    return F.make_date(year.try_cast("int"), F.lit(1), F.lit(1))
+
+
 def with_calendar(df: DataFrame, epoch: str, prefix: str = "event_") -> DataFrame:
     """Add ``event_time`` (an instant), ``event_date``, ``year`` and ``month`` in UTC."""
     date = utc_date(F.col(epoch))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,5 +33,13 @@ def flag_keywords(text: Column, words: Sequence[str]) -> Column:
     return F.when(text.isNull(), F.lit(None)).otherwise(hit.cast("int"))
 
 
+def recode(value: Column, classes: Mapping[object, object], default: object) -> Column:
+    """The class of each value in ``classes``; all others, NULL included, get ``default``."""
+    found = F.lit(default)
+    for old, new in classes.items():
+        found = F.when(value == F.lit(old), F.lit(new)).otherwise(found)
+    return found
+
+
 def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")

@@ -41,6 +41,23 @@ def band_label(value: Column, cuts: Sequence[float], labels: Sequence[str]) -> C
     return expr.otherwise(F.lit(labels[-1]))
 
 
+def rescale(value: Column, kind: str, domain: tuple[object, object], out: tuple[float, float]) -> Column:
+    """Position of ``value`` on a chart axis that maps ``domain`` to ``out``, unclamped.
+
+    ``kind`` is ``linear``, ``sqrt`` (a negative value has minus the root of its
+    opposite), ``log`` (0 counts as 1, negative values are NULL) or ``time`` (dates,
+    by days).
+    """
+    shape = {
+        "linear": lambda v: v.cast("double"),
+        "sqrt": lambda v: F.signum(v.cast("double")) * F.sqrt(F.abs(v.cast("double"))),
+        "log": lambda v: F.when(v == 0, 0.0).when(v > 0, F.ln(v.cast("double"))),
+        "time": lambda v: F.unix_date(v.cast("date")).cast("double"),
+    }[kind]
+    low, high = (shape(F.lit(v)) for v in domain)
+    return F.lit(float(out[0])) + (out[1] - out[0]) * (shape(value) - low) / (high - low)
+
+
 def log_position(value: Column, lo: Column, hi: Column) -> Column:
     """Position of ``value`` on a log axis over [lo, hi], unclamped; NULL when undefined."""
     ok = (lo > 0) & (hi > lo) & (value >= 1)

@@ -43,6 +43,24 @@ def incident_degree(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def with_end_degrees(edges: DataFrame, hot_factor: int = 4) -> DataFrame:
+    """``edges`` with ``src_degree`` and ``dst_degree``, the incident degrees of both ends.
+
+    A hub's edges would all meet its one degree row in a single task.  So nodes
+    with more than a ``1 / (hot_factor * partitions)`` share of the edges, of
+    which there can be no more than twice that number, are broadcast, and only
+    the edges of other nodes are shuffled to their degrees.
+    """
+    edges = cut_lineage(edges)
+    degrees = cut_lineage(incident_degree(edges))
+    limit = max(edges.count() // (hot_factor * _partitions(edges.sparkSession)), 1)
+    for end in ("src", "dst"):
+        named = degrees.select(F.col("node").alias(end), F.col("degree").alias(f"{end}_degree"))
+        hubs = F.broadcast(named.where(F.col(f"{end}_degree") > limit))
+        edges = edges.join(hubs, end).unionByName(edges.join(hubs, end, "left_anti").join(named, end))
+    return edges
+
+
 def out_degree(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out_degree"))
 
@@ -80,56 +98,50 @@ def pagerank(
     ``r'(v) = d * sum_{u->v} r(u)/out(u) + (1-d) * t(v)``; mass of nodes without
     out-edges is not redistributed.  ``teleport(node, t)`` gives t (default 1/N).
 
-    Plan: repeated edges collapse to ``(src, dst, w = multiplicity/out(src))``,
-    hash-partitioned by src and checkpointed once, so each round joins the
-    rank table to the edges without moving the edges.  Sources with more than
-    ``E / (hot_factor * partitions)`` distinct out-edges would make one task
-    hold a large share of the edges; their edges are kept apart and joined to a
-    broadcast of just their ranks - at most ``hot_factor * partitions`` rows by
-    construction.  Contributions are summed per dst with partial aggregation,
-    which absorbs in-degree hubs.
+    Plan: repeated edges collapse to ``(src, dst, times)``, hash-partitioned by
+    src and checkpointed once, so each round joins the rank table to the edges
+    without moving the edges.  Out-degrees belong to the rank table, one row a
+    node; no join ever gathers a node's edges.  Sources with more than
+    ``E / (hot_factor * partitions)`` out-edges, which would fill one task, are
+    known from their degrees before the first join.  Their edges are kept apart and
+    joined to a broadcast of just their ranks - at most ``hot_factor * partitions``
+    rows by construction.  Contributions are summed per dst with partial
+    aggregation, which absorbs in-degree hubs.
     """
     spark = edges.sparkSession
     parts = _partitions(spark)
-    e = edges.select(F.col("src").alias("src"), F.col("dst").alias("dst"))
-    nodes = cut_lineage(nodes_of(e).repartition(parts, "node"))
+    e = cut_lineage(edges.select("src", "dst"))
+    n_edges = e.count()
+    degrees = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
+    nodes = nodes_of(e).join(degrees, "node", "left")
+    if teleport is not None:
+        nodes = nodes.join(teleport.select("node", "t"), "node", "left").withColumn("t", F.coalesce("t", F.lit(0.0)))
+    nodes = cut_lineage(nodes.repartition(parts, "node"))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     if teleport is None:
-        nodes_t = nodes.withColumn("t", F.lit(1.0 / n))
-    else:
-        nodes_t = nodes.join(teleport.select("node", "t"), "node", "left").withColumn("t", F.coalesce(F.col("t"), F.lit(0.0)))
-    nodes_t = cut_lineage(nodes_t.repartition(parts, "node"))
-
-    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    adj = cut_lineage(
-        pairs.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("out")).alias("w"))
-    )
-    n_adj = adj.count()
-    threshold = max(n_adj // (hot_factor * parts), 1)
-    fanout = adj.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    hot_src = cut_lineage(fanout.where(F.col("k") > threshold).select(F.col("src").alias("hot")))
-    n_hot = hot_src.count()
-    cold = cut_lineage(adj.join(F.broadcast(hot_src), F.col("src") == F.col("hot"), "left_anti").repartition(parts, "src"))
-    hot = cut_lineage(adj.join(F.broadcast(hot_src), F.col("src") == F.col("hot"), "left_semi")) if n_hot else None
-
-    ranks = cut_lineage(nodes_t.select("node", F.lit(1.0 / n).alias("r")))
+        nodes = nodes.withColumn("t", F.lit(1.0 / n))
+
+    hubs = cut_lineage(nodes.where(F.col("out") > max(n_edges // (hot_factor * parts), 1)).select(F.col("node").alias("src")))
+    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
+    cold = cut_lineage(pairs.join(F.broadcast(hubs), "src", "left_anti").repartition(parts, "src"))
+    hot = None if hubs.isEmpty() else cut_lineage(pairs.join(F.broadcast(hubs), "src", "left_semi"))
+
+    share = (F.col("r") / F.col("out")).alias("share")
+    ranks = nodes.select("node", "out", F.lit(1.0 / n).alias("r"))
     for _ in range(rounds):
-        contrib = cold.join(ranks, cold["src"] == ranks["node"]).select("dst", (F.col("r") * F.col("w")).alias("c"))
+        shares = ranks.where("out > 0").select(F.col("node").alias("src"), share)
+        given = cold.join(shares, "src").select("dst", (F.col("share") * F.col("times")).alias("c"))
         if hot is not None:
-            hot_ranks = ranks.join(F.broadcast(hot_src), F.col("node") == F.col("hot"), "left_semi")
-            contrib = contrib.unionByName(
-                hot.join(F.broadcast(hot_ranks), hot["src"] == hot_ranks["node"]).select(
-                    "dst", (F.col("r") * F.col("w")).alias("c")
-                )
+            hot_shares = F.broadcast(shares.join(F.broadcast(hubs), "src", "left_semi"))
+            given = given.unionByName(hot.join(hot_shares, "src").select("dst", (F.col("share") * F.col("times")).alias("c")))
+        sums = given.groupBy(F.col("dst").alias("node")).agg(F.sum("c").alias("s"))
+        ranks = cut_lineage(
+            nodes.join(sums, "node", "left").select(
+                "node", "out", (F.lit(damping) * F.coalesce("s", F.lit(0.0)) + F.lit(1.0 - damping) * F.col("t")).alias("r")
             )
-        sums = contrib.groupBy("dst").agg(F.sum("c").alias("s"))
-        nxt = nodes_t.join(sums, nodes_t["node"] == sums["dst"], "left").select(
-            "node", (F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0)) + F.lit(1.0 - damping) * F.col("t")).alias("r")
         )
-        ranks = cut_lineage(nxt)
     return ranks.select("node", F.col("r").alias("score"))
 
 

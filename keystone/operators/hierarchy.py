@@ -2,8 +2,8 @@
 
 Items (sets) are counted per category id before any join, so the large item
 table is reduced by a partially aggregated group-by and only the small count
-table meets the tree.  Counts are of items attached directly to a category;
-descendants do not roll up.
+table meets the tree.  Counts are of items attached directly to a category,
+except in ``subtree_counts``, which adds up all descendants.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystone.operators.relational import rank_within, top_k
+from keystone.session import write_through
 
 
 def roots(tree: DataFrame, id_col: str = "id", name_col: str = "name", parent_col: str = "parent_id") -> DataFrame:
@@ -69,3 +70,37 @@ def child_counts(items: DataFrame, tree: DataFrame, parent_id: int, category_col
 def count_by_nonnull(df: DataFrame, key: str, counted: Column, out: str) -> DataFrame:
     """One row per distinct key (NULL included) with ``count(counted)``."""
     return df.groupBy(key).agg(F.count(counted).alias(out))
+
+
+def ancestors(tree: DataFrame) -> DataFrame:
+    """Every ``(ancestor, id)`` pair of a tree, each once; every id is its own ancestor.
+
+    Links are followed by doubling: after round k all ancestors closer than 2^k
+    links are known, and ``jump`` leads exactly 2^k links up, so a chain of a
+    million links takes twenty rounds.  On a cycle the jumps never run out; the
+    rounds end when one adds no pair.  A parent that isn't in the table ends the
+    chain.
+    """
+    links = tree.where("parent_id is not null").select("id", F.col("parent_id").alias("up")).distinct()
+    ids = tree.select(F.col("id").alias("up")).distinct()
+    jump = write_through(links.join(ids, "up", "left_semi").select("id", "up"))
+    known = write_through(ids.select(F.col("up").alias("ancestor"), F.col("up").alias("id")))
+    size = known.count()
+    while not jump.isEmpty():
+        step = jump.select(F.col("id").alias("ancestor"), "up")
+        further = known.join(step, "ancestor").select(F.col("up").alias("ancestor"), "id")
+        known = write_through(known.union(further).distinct())
+        before, size = size, known.count()
+        if size == before:
+            break
+        jump = write_through(jump.join(jump.select(F.col("id").alias("up"), F.col("up").alias("top")), "up").select("id", F.col("top").alias("up")).distinct())
+    return known
+
+
+def subtree_counts(items: DataFrame, tree: DataFrame, category_col: str = "theme_id") -> DataFrame:
+    """Per category: the categories below it at all levels, and the items of its whole subtree."""
+    counts = direct_counts(items, category_col)
+    below = ancestors(tree).join(counts, F.col("id") == F.col("_cat"), "left").groupBy("ancestor").agg(
+        (F.count(F.lit(1)) - 1).alias("num_subthemes"), F.coalesce(F.sum("num_sets"), F.lit(0)).alias("num_sets")
+    )
+    return tree.join(below, F.col("id") == F.col("ancestor")).select("id", "name", "num_subthemes", "num_sets")

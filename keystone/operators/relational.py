@@ -36,6 +36,19 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n
     return rank_within(df, by, order, rank_col).where(F.col(rank_col) <= n)
 
 
+def lookup_enrich(rows: DataFrame, lookup: DataFrame, key: str, order: str) -> DataFrame:
+    """Every row of ``rows``, once, with the other columns of ``lookup`` for its ``key``, NULL if there are none.
+
+    Where the lookup repeats a key, the row with the greatest ``order`` counts, so
+    the result has as many rows as ``rows``.
+    """
+    added = [c for c in lookup.columns if c != key]
+    one_each = lookup.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max(F.struct(order, *[c for c in added if c != order])).alias("_found")
+    )
+    return rows.join(one_each, key, "left").select(*[rows[c] for c in rows.columns], *[F.col(f"_found.{c}").alias(c) for c in added])
+
+
 def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "idx", by: Sequence[str] = ()) -> DataFrame:
     """Number rows 0..n-1 in ``order`` (within each ``by`` group) without a single-task window.
 

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keystone.functions.hashing import unit_hash
 from keystone.operators.relational import dense_index
@@ -35,7 +36,7 @@ GAIN_DIGITS = 12
 
 def entropy(n0: Column, n: Column) -> Column:
     """Base-2 entropy of class 0 against the rest from weights; 0 when empty or pure."""
-    p = n0 / n
+    p = F.try_divide(n0, n)
     h = -p * F.log2(p) - (F.lit(1.0) - p) * F.log2(F.lit(1.0) - p)
     return F.when((n <= 0) | (n0 <= 0) | (n0 >= n), F.lit(0.0)).otherwise(h)
 
@@ -45,6 +46,45 @@ def label_entropy(df: DataFrame, label: str = "y") -> DataFrame:
     return agg.select("n_rows", entropy(F.col("_n0").cast("double"), F.col("n_rows").cast("double")).alias("entropy"))
 
 
+def split_rows(df: DataFrame, column: str, value: object, side: str = "side") -> DataFrame:
+    """Tag each row ``L`` or ``R``: numbers go left up to ``value``, text only where it equals ``value``."""
+    left = F.col(column) == value if isinstance(df.schema[column].dataType, StringType) else F.col(column) <= value
+    return df.withColumn(side, F.when(left, "L").otherwise("R"))
+
+
+def information_gain(df: DataFrame, side: str, label: str) -> DataFrame:
+    """One row, ``gain``: what splitting all rows by the values of ``side``, any number of them, tells about ``label``."""
+    sides = df.groupBy(side).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 0).alias("n0"))
+    return sides.agg((entropy(F.sum("n0"), F.sum("n")) - _mean_entropy()).alias("gain"))
+
+
+def _mean_entropy() -> Column:
+    """Mean entropy of groups with ``n`` rows, ``n0`` of class 0."""
+    return F.sum(F.col("n") * entropy(F.col("n0"), F.col("n"))) / F.sum("n")
+
+
+def text_split_gains(df: DataFrame, attributes: Sequence[str], label: str) -> DataFrame:
+    """Per text attribute and value: its rows, the gain of telling it from the rest, and that of a group per value.
+
+    Rows are counted per value first, so all splits of all attributes cost one
+    pass.  A null is a value of its own.
+    """
+    values = df.select(label, *attributes).unpivot([label], list(attributes), "attribute", "value")
+    counts = write_through(
+        values.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 0).alias("n0"))
+    )
+    whole = counts.groupBy("attribute").agg(F.sum("n").alias("total"), F.sum("n0").alias("total0"), _mean_entropy().alias("h"))
+    # One row an attribute.
+    joined = counts.join(F.broadcast(whole), "attribute")
+    n, n0, total, total0 = (F.col(c) for c in ("n", "n0", "total", "total0"))
+    parent, rest = entropy(total0, total), total - n
+    value_gain = parent - n / total * entropy(n0, n) - rest / total * entropy(total0 - n0, rest)
+    return joined.select(
+        "attribute", "value", n.alias("num_rows"), F.round(value_gain, 9).alias("value_gain"),
+        F.round(parent - F.col("h"), 9).alias("attribute_gain"),
+    )
+
+
 def node_stats(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Per node: total weight n, class-0 weight n0, label count, majority label and feature means."""
     by_label = rows.groupBy(*KEYS, label).agg(

@@ -76,6 +76,11 @@ def run_root_theme_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.root_share(_read(spark, data_dir, "sets"), _read(spark, data_dir, "themes"))
 
 
+def run_theme_subtree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every theme, its sub-themes at all levels and the sets in its whole subtree."""
+    return hierarchy.subtree_counts(_read(spark, data_dir, "sets"), _read(spark, data_dir, "themes"))
+
+
 def run_child_theme_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.child_counts(_read(spark, data_dir, "sets"), _read(spark, data_dir, "themes"), 186)
 
@@ -143,3 +148,15 @@ SETS_WITH_THEME_SQL = """
 SELECT s.set_num, s.name, s.year, s.num_parts, s.theme_id, t.name AS theme_name
 FROM sets s JOIN themes t ON s.theme_id = t.id
 """
+
+THEME_SUBTREE_COUNTS_SQL = """
+WITH RECURSIVE below(ancestor, id) AS (
+  SELECT id, id FROM themes
+  UNION
+  SELECT b.ancestor, t.id FROM below b JOIN themes t ON t.parent_id = b.id
+)
+SELECT t.id, t.name, count(*) - 1 AS num_subthemes, CAST(coalesce(sum(s.n), 0) AS BIGINT) AS num_sets
+FROM themes t JOIN below b ON b.ancestor = t.id
+LEFT JOIN (SELECT theme_id, count(*) AS n FROM sets GROUP BY theme_id) s ON s.theme_id = b.id
+GROUP BY t.id, t.name
+"""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.functions.cleaning import recode
+from keystone.functions.color import hex_color
 from keystone.operators import graph
 from keystone.operators.relational import top_k
 from keystone.session import output_path
@@ -15,6 +17,7 @@ from keystone.sources.edges import (
     plain_edges,
     quarantined,
     ranked_edges,
+    text_edges,
     weighted_edges,
 )
 from keystone.sources.tables import read_table
@@ -47,6 +50,24 @@ def top_lines(top: DataFrame) -> DataFrame:
     return top.select(F.concat_ws("\t", "rank", "node", F.format_string("%.8f", "score")).alias("value"))
 
 
+def chart_links(lines: DataFrame) -> DataFrame:
+    """Links of the weighted file as a chart draws them: style by weight, radius and fill of both ends by degree."""
+    edges = parsed_edges(classify_edge_lines(lines.where(F.col("graph") == "weighted"))).drop("graph")
+    links, weight = graph.with_end_degrees(edges), F.col("weight")
+    radius = lambda end: (F.lit(5) + 2 * F.col(f"{end}_degree")).alias(f"{end}_radius")
+
+    def fill(end: str) -> Column:
+        # 255 * (1 - degree / 9) to the nearest integer; white at 0, blue from 9 on.
+        paler = F.greatest(F.floor((F.lit(170) * (9 - F.col(f"{end}_degree")) + 3) / 6), F.lit(0))
+        return hex_color(paler, paler, F.lit(255)).alias(f"{end}_fill")
+
+    return links.select(
+        "line_id", "src", "dst", "weight",
+        recode(weight, {0: "black"}, "green").alias("stroke"), recode(weight, {0: "3 3"}, "2 0").alias("dash"),
+        recode(weight, {0: 1.5}, 4.0).alias("width"), radius("src"), radius("dst"), fill("src"), fill("dst"),
+    )
+
+
 def run_edge_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_lines_parse(spark, _lines(spark, data_dir), output_path(spark, "edge_lines_quarantine"))
 
@@ -100,7 +121,27 @@ def run_personalized_pagerank_top10(spark: SparkSession, data_dir: str) -> DataF
     return top
 
 
-# Reference SQL (DuckDB) over a view named edge_lines.
+def run_personalized_pagerank_top10_25_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    edges = ranked_edges(_lines(spark, data_dir))
+    teleport = graph.hashed_teleport(graph.nodes_of(edges), seed=0)
+    top = cut_lineage(pagerank_top(edges, rounds=25, teleport=teleport))
+    ranking = top.select(F.col("node").alias("node_id"), "score")
+    write_delimited(ranking, output_path(spark, "personalized_pagerank_top10_25_rounds"), header=True, single_file=True)
+    return top
+
+
+def run_degree_difference_histogram_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "large_edge_lines")
+    hist = cut_lineage(graph.degree_difference_histogram(text_edges(lines)))
+    write_delimited(hist.orderBy("diff"), output_path(spark, "degree_difference_histogram_large"), single_file=True)
+    return hist
+
+
+def run_graph_chart_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chart_links(_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over views named edge_lines and large_edge_lines.
 
 CLASSIFIED_SQL = r"""(
   WITH l AS (
@@ -192,3 +233,24 @@ def pagerank_sql(rounds: int, personalized: bool = False, top: int | None = None
 PAGERANK_SCORES_SQL = pagerank_sql(10)
 PAGERANK_TOP10_25_ROUNDS_SQL = pagerank_sql(25, top=10)
 PERSONALIZED_PAGERANK_TOP10_SQL = pagerank_sql(10, personalized=True, top=10)
+PERSONALIZED_PAGERANK_TOP10_25_ROUNDS_SQL = pagerank_sql(25, personalized=True, top=10)
+
+DEGREE_DIFFERENCE_HISTOGRAM_LARGE_SQL = r"""
+WITH f AS (SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS t FROM large_edge_lines),
+     e AS (SELECT t[1] AS src, t[2] AS dst FROM f WHERE len(t) >= 2)
+SELECT diff, count(*) AS num_nodes FROM (
+  SELECT CAST(sum(d) AS BIGINT) AS diff FROM (SELECT src AS node, 1 AS d FROM e UNION ALL SELECT dst, -1 FROM e) GROUP BY node
+) GROUP BY diff
+"""
+
+GRAPH_CHART_LINKS_SQL = f"""
+WITH e AS (SELECT line_id, src, dst, weight FROM {CLASSIFIED_SQL} WHERE kind = 'edge' AND graph = 'weighted'),
+     d AS (SELECT node, count(*) AS degree FROM (SELECT src AS node FROM e UNION ALL SELECT dst FROM e WHERE dst <> src) GROUP BY node),
+     c AS (SELECT node, 5 + 2 * degree AS radius,
+                  '#' || repeat(printf('%02X', CAST(greatest(round(255 * (9 - degree) / 9.0), 0) AS INTEGER)), 2) || 'FF' AS fill FROM d)
+SELECT line_id, src, dst, weight,
+  CASE WHEN weight = 0 THEN 'black' ELSE 'green' END AS stroke, CASE WHEN weight = 0 THEN '3 3' ELSE '2 0' END AS dash,
+  CASE WHEN weight = 0 THEN 1.5 ELSE 4.0 END AS width,
+  s.radius AS src_radius, t.radius AS dst_radius, s.fill AS src_fill, t.fill AS dst_fill
+FROM e JOIN c s ON s.node = src JOIN c t ON t.node = dst
+"""

@@ -11,7 +11,7 @@ shuffle; top-k results plan as ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -148,6 +148,27 @@ def activity_report(clean: DataFrame) -> DataFrame:
 # Entry points: (spark, data_dir) -> DataFrame
 
 
+def monthly_retention(clean: DataFrame) -> DataFrame:
+    """Users by their first active month, and how many of them are active in each later month.
+
+    A user's rows shrink to one a month before users are regrouped, so the most
+    active user weighs as little as any other.
+    """
+    month = F.trunc(utc_date(F.col("ts")), "month").alias("month")
+    active = clean.where("ts is not null").select(F.explode(F.array("answerer", "questioner")).alias("user"), month).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user")).alias("cohort_month")
+    counts = active.select(cohort, "month").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_users"))
+    later = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    size = F.first("active_users").over(Window.partitionBy("cohort_month").orderBy("month"))
+    return counts.select("cohort_month", later.alias("months_later"), size.alias("cohort_size"), "active_users").withColumn(
+        "retention", F.col("active_users") / F.col("cohort_size")
+    )
+
+
+def run_monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_retention(_clean(spark, data_dir))
+
+
 def run_interactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return interactions_clean(read_table(spark, data_dir, "interactions", INTERACTION_SCHEMA))
 
@@ -244,3 +265,14 @@ SELECT user_id, count(*) AS total_activity FROM (
   UNION ALL SELECT questioner FROM {CLEAN_INTERACTIONS_SQL}
 ) GROUP BY user_id
 """
+
+MONTHLY_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT u AS user, CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month
+  FROM (SELECT unnest([answerer, questioner]) AS u, ts FROM interactions WHERE answerer <> questioner AND ts IS NOT NULL)
+), c AS (SELECT user, month, min(month) OVER (PARTITION BY user) AS cohort_month FROM a),
+n AS (SELECT cohort_month, count(DISTINCT user) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, cohort_size,
+       count(*) AS active_users, count(*) / cohort_size AS retention
+FROM c JOIN n USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""

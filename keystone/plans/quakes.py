@@ -8,11 +8,14 @@ value per band) are small aggregates joined back to the cells.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystone.functions.scales import band_label, equal_width_bin, legend_tick, log_position, threshold_class
-from keystone.operators.relational import rank_within
+from keystone.functions.calendar import year_start
+from keystone.functions.scales import band_label, equal_width_bin, legend_tick, log_position, rescale, threshold_class
+from keystone.operators.relational import lookup_enrich, rank_within
 from keystone.operators.reshape import long_to_wide, wide_to_long
 from keystone.sources.tables import read_table
 
@@ -22,6 +25,9 @@ BAND_CUTS = [10, 100, 500]
 BAND_LABELS = ["0 to 9", "10 to 99", "100 to 499", "500 or above"]
 # Choropleth class cuts on a state's total.
 CLASS_CUTS = [1, 5, 10, 100, 500, 1000, 2000, 5000]
+# Ends of the line chart's axes.
+CHART_YEARS = (date(2000, 1, 1), date(2015, 1, 1))
+CHART_TOP = 2400
 
 
 def distinct_rows(counts: DataFrame) -> DataFrame:
@@ -62,8 +68,10 @@ def band_labels(counts: DataFrame) -> DataFrame:
 
 
 def _banded_cells(counts: DataFrame) -> DataFrame:
-    bands = band_labels(counts).select("state", "region", "category")
-    banded = cells(counts).join(bands, ["state", "region"])
+    """Cells with the band of their state's total over all its regions, and the band's extent."""
+    totals = state_totals(counts).groupBy("state").agg(F.sum("total").alias("total"))
+    bands = totals.select("state", band_label(F.col("total"), BAND_CUTS, BAND_LABELS).alias("category"))
+    banded = cells(counts).join(bands, "state")
     extent = banded.groupBy("category").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     return banded.join(extent, "category")
 
@@ -107,6 +115,38 @@ def state_drilldown(counts: DataFrame) -> DataFrame:
     return ranked.select("region", "year", "state", "value", F.col("rank").cast("int"))
 
 
+def region_line_chart(counts: DataFrame) -> DataFrame:
+    """Points of a line per region in pixels: years across, counts on three kinds of vertical axis.
+
+    The axes are fixed (``CHART_YEARS`` and counts up to ``CHART_TOP``); points may lie outside them.
+    """
+    points = cells(counts).groupBy("region", "year").agg(F.sum("value").alias("value"))
+    # One row a region, so numbering them needs no more than one task.
+    series = rank_within(points.select("region").distinct(), [], [F.asc("region")]).select("region", (F.col("rank") - 1).alias("series"))
+    start, value = year_start(F.col("year")), F.col("value")
+    return lookup_enrich(points, series, "region", "series").select(
+        "region", "year", "series", start.alias("year_start"), "value",
+        rescale(start, "time", CHART_YEARS, (50, 1050)).alias("x"),
+        *[rescale(value, kind, (low, CHART_TOP), (600, 40)).alias(f"y_{kind}") for kind, low in (("linear", 0), ("sqrt", 0), ("log", 1))],
+    )
+
+
+def region_year_groups(counts: DataFrame) -> DataFrame:
+    """Each region with its years, each year with its states, sums at both levels; nulls are kept and add nothing.
+
+    A region becomes one row, as a chart loads it; it holds one element for each
+    distinct row of its states.
+    """
+    total = F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total")
+    # ``missing`` puts null counts last.
+    member = F.struct(F.col("count").isNull().alias("missing"), "count", "state")
+    years = distinct_rows(counts).groupBy("region", "year").agg(total, F.array_sort(F.collect_list(member)).alias("states"))
+    states = F.transform("states", lambda s: F.struct(s["state"].alias("state"), s["count"].alias("count"))).alias("states")
+    return years.groupBy("region").agg(
+        F.sum("total").alias("total"), F.array_sort(F.collect_list(F.struct("year", "total", states))).alias("years")
+    )
+
+
 def log_positions(counts: DataFrame) -> DataFrame:
     c = cells(counts).withColumn("_x", F.when(F.col("value") == 0, F.lit(1)).otherwise(F.col("value")))
     # the axis domain: aggregates over the cell table, attached as scalar subqueries
@@ -158,6 +198,14 @@ def run_log_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_positions(_counts(spark, data_dir))
 
 
+def run_region_line_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_line_chart(_counts(spark, data_dir))
+
+
+def run_region_year_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_year_groups(_counts(spark, data_dir))
+
+
 # Reference SQL (DuckDB) over a view named quake_counts.
 
 CELLS_SQL = """(
@@ -183,9 +231,11 @@ WIDE_TO_LONG_SQL = f"SELECT state, region, year, value AS count FROM {CELLS_SQL}
 
 BAND_LABELS_SQL = f"SELECT state, region, total, {BAND_SQL} AS category FROM {TOTALS_SQL}"
 
+STATE_TOTALS_SQL = f"(SELECT state, sum(total) AS total FROM {TOTALS_SQL} GROUP BY state)"
+
 HEATMAP_CELLS_SQL = f"""
 WITH b AS (SELECT c.state, c.year, {BAND_SQL} AS category, c.value
-           FROM {CELLS_SQL} c JOIN {TOTALS_SQL} t USING (state, region)),
+           FROM {CELLS_SQL} c JOIN {STATE_TOTALS_SQL} t USING (state)),
      e AS (SELECT category, min(value) AS lo, max(value) AS hi FROM b GROUP BY category)
 SELECT state, year, category, value,
   CAST(CASE WHEN hi = lo THEN 8 ELSE least(floor(9 * (value - lo) / (hi - lo)), 8) END AS INTEGER) AS bin
@@ -193,7 +243,7 @@ FROM b JOIN e USING (category)
 """
 
 LEGEND_BREAKS_SQL = f"""
-WITH b AS (SELECT {BAND_SQL} AS category, c.value FROM {CELLS_SQL} c JOIN {TOTALS_SQL} t USING (state, region)),
+WITH b AS (SELECT {BAND_SQL} AS category, c.value FROM {CELLS_SQL} c JOIN {STATE_TOTALS_SQL} t USING (state)),
      e AS (SELECT category, min(value) AS lo, max(value) AS hi FROM b GROUP BY category)
 SELECT category, CAST(i AS INTEGER) AS i, CAST(floor(lo + i * (hi - lo) / 8 + 0.5) AS BIGINT) AS tick
 FROM e, range(0, 9) r(i)
@@ -230,3 +280,23 @@ SELECT state, year, value,
   CASE WHEN a > 0 AND b > a AND x >= 1 THEN (ln(x) - ln(a)) / (ln(b) - ln(a)) END AS pos
 FROM c, d
 """
+
+REGION_LINE_CHART_SQL = f"""
+WITH p AS (SELECT region, year, CAST(sum(value) AS BIGINT) AS value FROM {CELLS_SQL} GROUP BY region, year)
+SELECT region, year, CAST(dense_rank() OVER (ORDER BY region) - 1 AS INTEGER) AS series, make_date(year, 1, 1) AS year_start, value,
+  50 + 1000 * date_diff('day', DATE '2000-01-01', make_date(year, 1, 1)) / 5479.0 AS x,
+  600 - 560 * value / 2400.0 AS y_linear,
+  600 - 560 * sign(value) * sqrt(abs(value)) / sqrt(2400) AS y_sqrt,
+  CASE WHEN value >= 0 THEN 600 - 560 * ln(greatest(value, 1)) / ln(2400) END AS y_log
+FROM p
+"""
+
+REGION_YEAR_GROUPS_SQL = """
+WITH m AS (SELECT DISTINCT region, year, state, count FROM quake_counts), y AS (
+  SELECT region, year, CAST(coalesce(sum(count), 0) AS BIGINT) AS total,
+         list({'state': state, 'count': count} ORDER BY count NULLS LAST, state) AS states
+  FROM m GROUP BY region, year
+)
+SELECT region, CAST(sum(total) AS BIGINT) AS total, list({'year': year, 'total': total, 'states': states} ORDER BY year) AS years
+FROM y GROUP BY region
+"""

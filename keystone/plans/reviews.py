@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, NumericType, StringType, StructField, StructType
 
-from keystone.operators.relational import top_k
+from keystone.operators.relational import dense_index, top_k
+from keystone.operators.trees import text_split_gains
 from keystone.session import cut_lineage, state_path
 from keystone.sources.delimited import read_tsv, write_delimited
 from keystone.sources.keyed_table import merge_changes, read_keyed_table
@@ -25,6 +28,9 @@ REVIEW_SCHEMA = StructType(
     ]
 )
 
+FACETS = [
+    "marketplace", "customer_id", "product_id", "product_category", "star_rating", "vine", "verified_purchase", "review_date",
+]
 MIN_BODY_CHARS = 100
 MIN_TOTAL_VOTES = 30
 
@@ -52,6 +58,26 @@ def top_rated_categories(reviews: DataFrame, k: int = 15) -> DataFrame:
     return top_k(ratings, [F.desc("avg_rating"), F.asc("product_category")], k)
 
 
+def facets(reviews: DataFrame, columns: Sequence[str] = FACETS) -> DataFrame:
+    """Distinct values of each column with their rows, in menu order: numbers by value, text by code point, NULL last.
+
+    Values are counted before they are put in order, and the order is a range
+    sort over all tasks, so ids with very many values are fine.
+    """
+    values = reviews.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot([], list(columns), "facet", "value")
+    counts = values.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("num_rows"))
+    numeric = [c for c in columns if isinstance(reviews.schema[c].dataType, NumericType)]
+    number = F.when(F.col("facet").isin(numeric), F.col("value").try_cast("double"))
+    ordered = counts.withColumns({"missing": F.col("value").isNull(), "number": number})
+    return dense_index(ordered, ["missing", "number", "value"], "position", ["facet"]).select("facet", "position", "value", "num_rows")
+
+
+def verified_split_gains(reviews: DataFrame) -> DataFrame:
+    """How well text attributes and their single values tell verified reviews from the rest."""
+    labelled = reviews.withColumn("verified", F.col("verified_purchase").eqNullSafe("Y").cast("int"))
+    return text_split_gains(labelled, ["marketplace", "product_category", "product_id", "vine"], "verified")
+
+
 def category_mean_ratings(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("num_reviews"),
@@ -88,6 +114,14 @@ def merge_reviews(spark: SparkSession, delivered: DataFrame, table: str) -> Data
     return read_keyed_table(spark, table, REVIEW_SCHEMA, ["review_id"], review_order())
 
 
+def run_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facets(read_table(spark, data_dir, "reviews", REVIEW_SCHEMA))
+
+
+def run_verified_split_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verified_split_gains(read_table(spark, data_dir, "reviews", REVIEW_SCHEMA))
+
+
 def run_category_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_mean_ratings(read_table(spark, data_dir, "reviews", REVIEW_SCHEMA))
 
@@ -129,3 +163,27 @@ SELECT * EXCLUDE (rn) FROM (
   FROM reviews
 ) WHERE rn = 1
 """
+
+FACETS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS facet, row_number() OVER (ORDER BY {c} NULLS LAST) - 1 AS position, CAST({c} AS VARCHAR) AS value, count(*) AS num_rows
+FROM reviews GROUP BY {c}"""
+    for c in FACETS
+)
+
+_ENTROPY_SQL = "CASE WHEN {n0} <= 0 OR {n0} >= {n} THEN 0 ELSE -({n0} / {n}) * log2({n0} / {n}) - (1 - {n0} / {n}) * log2(1 - {n0} / {n}) END"
+
+VERIFIED_SPLIT_GAINS_SQL = f"""
+WITH v AS (
+  SELECT *, coalesce(verified_purchase, '') <> 'Y' AS z FROM reviews
+), c AS ({" UNION ALL ".join(
+    f"SELECT '{a}' AS attribute, {a} AS value, CAST(count(*) AS DOUBLE) AS n, CAST(sum(z::INT) AS DOUBLE) AS n0 FROM v GROUP BY {a}"
+    for a in ("marketplace", "product_category", "product_id", "vine")
+)}), g AS (
+  SELECT *, sum(n) OVER w AS t, sum(n0) OVER w AS t0, sum(n * {_ENTROPY_SQL.format(n0="n0", n="n")}) OVER w AS h
+  FROM c WINDOW w AS (PARTITION BY attribute)
+), e AS (SELECT *, t - n AS r, t0 - n0 AS r0, {_ENTROPY_SQL.format(n0="t0", n="t")} AS parent FROM g)
+SELECT attribute, value, CAST(n AS BIGINT) AS num_rows,
+  round(parent - n / t * {_ENTROPY_SQL.format(n0="n0", n="n")} - r / t * {_ENTROPY_SQL.format(n0="r0", n="r")}, 9) AS value_gain,
+  round(parent - h / t, 9) AS attribute_gain
+FROM e
+"""

@@ -98,6 +98,11 @@ def plain_edges(lines: DataFrame) -> DataFrame:
     return parsed_edges(classify_edge_lines(lines.where(F.col("graph") == "plain"))).select("src", "dst")
 
 
+def text_edges(lines: DataFrame) -> DataFrame:
+    """``(src string, dst string)`` of the valid lines of one whole file in the plain format."""
+    return plain_edges(lines.withColumn("graph", F.lit("plain")))
+
+
 def ranked_edges(lines: DataFrame) -> DataFrame:
     """``(src bigint, dst bigint)`` of valid ranked lines."""
     e = parsed_edges(classify_edge_lines(lines.where(F.col("graph") == "ranked")))

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.functions.calendar import year_start
+
+
+def coerce_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give text columns their types; what doesn't parse becomes NULL.
+
+    Besides Spark's type names, ``year`` turns a bare year into its 1 January.
+    """
+    casts = {c: year_start(F.col(c)) if t == "year" else F.col(c).try_cast(t) for c, t in types.items()}
+    return df.withColumns(casts)
+
 
 def read_labeled(
     spark: SparkSession,
@@ -27,9 +38,5 @@ def read_labeled(
     else:
         raw = spark.read.format(fmt).load(path)
     feats = list(features) if features is not None else [c for c in raw.columns if c not in (label, id_col)]
-    cols = []
-    if id_col:
-        cols.append(F.col(id_col).try_cast("bigint").alias(id_col))
-    cols += [F.col(f).try_cast("double").alias(f) for f in feats]
-    cols.append(F.col(label).try_cast("int").alias(label))
-    return raw.select(*cols)
+    types = ({id_col: "bigint"} if id_col else {}) | {f: "double" for f in feats} | {label: "int"}
+    return coerce_columns(raw.select(*types), types)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "themes", "sets", "pieces", "set_inventories", "interactions", "reviews", "edge_lines",
-    "listings", "quake_counts", "observations", "fold_predictions",
+    "large_edge_lines", "listings", "quake_counts", "observations", "fold_predictions",
 ]
 
 
@@ -72,6 +72,8 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
