@@ -11,6 +11,9 @@ position in sixteen is a digit.  Digits that stand in one document only are
 dropped.  Pass 2 groups the rest by whole territory: all windows of a territory
 that an earlier document holds are repeats at once.  Pass 3 compares single
 windows, only where one digit has several territories, at the edges of copies.
+A digit at the edge of a passage that many documents quote has about as many
+territories as documents.  The windows of such digits are compared by Spark's
+own aggregation and join instead, which need no task for a digit.
 
 Every pass reads the texts again instead of moving them; bitmaps of fixed size
 tell it which digits still matter.  Chance hits in them cost work, never
@@ -38,6 +41,8 @@ from keystone.sources.tables import read_table
 
 #: Bytes of the string that stands for a window.
 DIGIT = 20
+#: Territories of one digit that a task compares by itself.
+COMMON = 200
 CHUNK_BYTES = 250_000
 _values = np.random.default_rng(31_337).integers(0, 2**64, 256, np.uint64)
 
@@ -160,7 +165,7 @@ def _spans(rows: np.ndarray) -> pa.RecordBatch:
 
 
 def _copied_territories(docs: DataFrame, buckets: int, window: int) -> tuple[DataFrame, DataFrame]:
-    """Pass 2: spans of territories that an earlier document holds, and slots of digits with several territories."""
+    """Pass 2: spans of territories that an earlier document holds, and ``slot, territories`` of digits with several."""
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_digits(docs, buckets, window))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,11 +199,15 @@ def _copied_territories(docs: DataFrame, buckets: int, window: int) -> tuple[Dat
         rows = rows[np.lexsort((rows["doc_id"], rows["territory"], rows["digit"]))]
         run = _starts_of_runs(rows["digit"], rows["territory"])
         again = rows[rows["doc_id"] > rows["doc_id"][run]]
-        several = np.unique(_slot(rows["digit"][run != _starts_of_runs(rows["digit"])])).astype(np.int64)
         spans = _spans(again)
-        yield pa.record_batch([*spans.columns, pa.nulls(len(again), pa.int64())], [*SPAN, "slot"])
-        empty = [pa.nulls(len(several), pa.int64())] * 3
-        yield pa.record_batch([*empty, pa.array(several)], [*SPAN, "slot"])
+        yield pa.record_batch([*spans.columns, *[pa.nulls(len(again), pa.int64())] * 2], [*SPAN, "slot", "territories"])
+        place = np.arange(len(rows))
+        first = np.flatnonzero(_starts_of_runs(rows["digit"]) == place)
+        territories = np.add.reduceat((run == place).astype(np.int64), first)
+        several = territories > 1
+        slots = _slot(rows["digit"][first[several]])
+        empty = [pa.nulls(len(slots), pa.int64())] * 3
+        yield pa.record_batch([*empty, pa.array(slots), pa.array(territories[several])], [*SPAN, "slot", "territories"])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,9 +217,12 @@ def _copied_territories(docs: DataFrame, buckets: int, window: int) -> tuple[Dat
     sent = write_through(docs.select("doc_id", "text").mapInArrow(send, "bucket long, found binary"))
     known = sent.where("bucket = -1").mapInArrow(unpack, "doc_id long, start long, length long")
     compared = write_through(
-        sent.where("bucket >= 0").groupBy("bucket").applyInArrow(compare, "doc_id long, start long, length long, slot long")
+        sent.where("bucket >= 0").groupBy("bucket").applyInArrow(
+            compare, "doc_id long, start long, length long, slot long, territories long"
+        )
     )
-    return known.union(compared.where("slot is null").drop("slot")), compared.where("slot is not null").select("slot")
+    edges = compared.where("slot is not null").groupBy("slot").agg(F.sum("territories").alias("territories"))
+    return known.union(compared.where("slot is null").select(*SPAN)), write_through(edges)
 
 
 def _to_bytes(rows: np.ndarray) -> bytes:
@@ -272,11 +284,39 @@ def _edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
     return firsts.groupBy(part.alias("part")).applyInArrow(compare, "doc_id long, start long, length long")
 
 
+def _common_edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
+    """Pass 3 for digits with very many territories: every window goes its own way."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(slots))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, raw, ends in _chunks(batches):
+            digits, starts, lasts = territories(raw, ends, window)
+            hit = contains(shared.value, _slot(digits))
+            if not hit.any():
+                continue
+            counts = (lasts - starts + 1)[hit]
+            start = np.repeat(starts[hit] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            sums = np.zeros(len(raw) + 1, np.uint64)
+            np.cumsum(_values[raw] * powers(BYTE_FACTOR, len(raw)), out=sums[1:])
+            content = mix((sums[start + window] - sums[start]) * powers(pow(BYTE_FACTOR, -1, 2**64), len(raw))[start])
+            owner = np.searchsorted(ends, start, "right")
+            columns = np.repeat(digits[hit], counts).view(np.int64), content.view(np.int64), ids[owner], start - np.append(0, ends)[owner]
+            yield pa.record_batch([pa.array(c) for c in columns], ["digit", "content", "doc_id", "start"])
+
+    found = write_through(docs.select("doc_id", "text").mapInArrow(send, "digit long, content long, doc_id long, start long"))
+    firsts = found.groupBy("digit", "content").agg(F.min("doc_id").alias("first"))
+    again = found.join(firsts, ["digit", "content"]).where("doc_id > first")
+    return again.select("doc_id", "start", F.lit(window).cast("long").alias("length"))
+
+
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """Byte spans ``doc_id, start, length`` whose windows all stand in a document with a smaller id; they may overlap."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     copies, edges = _copied_territories(docs, 1 + size // 10_000_000, window)
-    return copies.union(_edge_windows(docs, edges, window))
+    common = F.col("territories") > COMMON
+    spans = copies.union(_edge_windows(docs, edges.where(~common).select("slot"), window))
+    slots = edges.where(common).select("slot")
+    return spans if slots.isEmpty() else spans.union(_common_edge_windows(docs, slots, window))
 
 
 def cut_repeats(docs: DataFrame, window: int = 50, whole_characters: bool = False) -> DataFrame:

@@ -126,8 +126,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             columns = np.repeat(b.ids, real.sum(axis=1)), b.found[real], b.scores[real]
             yield pa.record_batch([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
-    # Whole blocks meet here, not rows: the product of the query set and the table, which the search has to cover.
-    met = candidates.crossJoin(blocks).where("dimension <=> query_dimension")
+    # Whole blocks meet here, not rows: every candidate block meets all query blocks of its dimension.  As most tables
+    # have one dimension, candidates are dealt into shares, and each share gets its own copy of the queries.
+    shares = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = candidates.withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
+    blocks = blocks.withColumn("query_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    met = candidates.join(blocks, (F.col("dimension") == F.col("query_dimension")) & (F.col("share") == F.col("query_share")))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         met.mapInArrow(search, FOUND)

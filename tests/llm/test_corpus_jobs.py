@@ -154,6 +154,22 @@ def test_repeated_windows_equal_brute_force(spark, docs):
     assert got == expected
 
 
+@pytest.mark.parametrize("common", [0, 3, 200])
+def test_a_passage_that_many_documents_quote(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_windows, "COMMON", common)
+    random = np.random.default_rng(8)
+    letters = lambda n: "".join(map(chr, random.integers(97, 123, n)))
+    passage = letters(90)
+    texts = [letters(random.integers(0, 40)) + passage[: random.integers(45, 91)] + letters(random.integers(0, 40)) for _ in range(300)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        windows = [text[j : j + 50] for j in range(len(text) - 49)]
+        expected[i] = len({k for j, w in enumerate(windows) if w in seen for k in range(j, j + 50)})
+        seen.update(windows)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    assert {r["doc_id"]: r["n_removed"] for r in repeated_windows.remove_repeats(docs).collect()} == expected
+
+
 def test_repeats_after_empty_texts_are_found_from_their_first_byte(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(50))
     rows = [(0, None), (1, ""), (2, text), (3, text)]
