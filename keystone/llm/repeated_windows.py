@@ -285,7 +285,11 @@ def _edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
 
 
 def _common_edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
-    """Pass 3 for digits with very many territories: every window goes its own way."""
+    """Pass 3 for digits with very many territories: every window goes its own way.
+
+    A window leaves its chunk with one document; later ones of the chunk are known
+    to repeat it.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(slots))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,13 +304,23 @@ def _common_edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> Data
             np.cumsum(_values[raw] * powers(BYTE_FACTOR, len(raw)), out=sums[1:])
             content = mix((sums[start + window] - sums[start]) * powers(pow(BYTE_FACTOR, -1, 2**64), len(raw))[start])
             owner = np.searchsorted(ends, start, "right")
-            columns = np.repeat(digits[hit], counts).view(np.int64), content.view(np.int64), ids[owner], start - np.append(0, ends)[owner]
-            yield pa.record_batch([pa.array(c) for c in columns], ["digit", "content", "doc_id", "start"])
+            rows = np.zeros(len(start), FOUND)
+            rows["digit"], rows["territory"], rows["length"] = np.repeat(digits[hit], counts), content, window
+            rows["doc_id"], rows["start"] = ids[owner], start - np.append(0, ends)[owner]
+            rows = rows[np.lexsort((rows["doc_id"], rows["territory"], rows["digit"]))]
+            new = rows["doc_id"] == rows["doc_id"][_starts_of_runs(rows["digit"], rows["territory"])]
+            again = _joined(rows[~new])
+            keys = [pa.array(rows[c][new].view(np.int64)) for c in ("digit", "territory")]
+            yield pa.record_batch([*keys, *_spans(rows[new]).columns], ["digit", "content", *SPAN])
+            yield pa.record_batch([*[pa.nulls(len(again), pa.int64())] * 2, *_spans(again).columns], ["digit", "content", *SPAN])
 
-    found = write_through(docs.select("doc_id", "text").mapInArrow(send, "digit long, content long, doc_id long, start long"))
-    firsts = found.groupBy("digit", "content").agg(F.min("doc_id").alias("first"))
-    again = found.join(firsts, ["digit", "content"]).where("doc_id > first")
-    return again.select("doc_id", "start", F.lit(window).cast("long").alias("length"))
+    found = write_through(
+        docs.select("doc_id", "text").mapInArrow(send, "digit long, content long, doc_id long, start long, length long")
+    )
+    windows = found.where("digit is not null")
+    firsts = windows.groupBy("digit", "content").agg(F.min("doc_id").alias("first"))
+    again = windows.join(firsts, ["digit", "content"]).where("doc_id > first")
+    return found.where("digit is null").select(*SPAN).union(again.select(*SPAN))
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
