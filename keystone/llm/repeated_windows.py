@@ -42,7 +42,7 @@ from keystone.sources.tables import read_table
 #: Bytes of the string that stands for a window.
 DIGIT = 20
 #: Territories of one digit that a task compares by itself.
-COMMON = 200
+COMMON = 1_000
 CHUNK_BYTES = 250_000
 _values = np.random.default_rng(31_337).integers(0, 2**64, 256, np.uint64)
 

@@ -154,7 +154,7 @@ def test_repeated_windows_equal_brute_force(spark, docs):
     assert got == expected
 
 
-@pytest.mark.parametrize("common", [0, 3, 200])
+@pytest.mark.parametrize("common", [0, 3, 1_000])
 def test_a_passage_that_many_documents_quote(spark, monkeypatch, common):
     monkeypatch.setattr(repeated_windows, "COMMON", common)
     random = np.random.default_rng(8)
