@@ -57,7 +57,8 @@ def with_end_degrees(edges: DataFrame, hot_factor: int = 4) -> DataFrame:
     for end in ("src", "dst"):
         named = degrees.select(F.col("node").alias(end), F.col("degree").alias(f"{end}_degree"))
         hubs = F.broadcast(named.where(F.col(f"{end}_degree") > limit))
-        edges = edges.join(hubs, end).unionByName(edges.join(hubs, end, "left_anti").join(named, end))
+        columns = [*edges.columns, f"{end}_degree"]
+        edges = edges.join(hubs, end).unionByName(edges.join(hubs, end, "left_anti").join(named, end)).select(*columns)
     return edges
 
 

@@ -52,7 +52,8 @@ def write_delimited(
     """Write ``df`` as delimited text under ``path`` and return the path.
 
     Fields that hold the separator, a quote or a line break are quoted, so that
-    :func:`read_csv` gets back what was written.  ``quoted=False`` writes plain text
+    :func:`read_csv` gets back what was written; only an empty text reads as NULL.
+    ``quoted=False`` writes plain text
     for :func:`read_tsv`, which knows no quotes; no field may hold the separator or
     a line break then.
 
