@@ -159,40 +159,41 @@ def fit(docs: DataFrame) -> dict[tuple[str, tuple[int, ...]], float]:
     return fit_labelers({(r["kind"], (r["a"], r["b"], r["c"])): r["n"] for r in rows})
 
 
+def _all_spans(text: str, model: dict[tuple[str, tuple[int, ...]], float]) -> list[tuple[str, int, int, bool]]:
+    exact = exact_spans(text)
+    more = [(k, a, b) for k, a, b, v in candidates(text, exact) if model.get((k, v), 0) >= 0.5]
+    return sorted([(*s, True) for s in exact] + [(*s, False) for s in more], key=lambda s: (KINDS.index(s[0]), s[1]))
+
+
+def _redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
+    parts, end = [], 0
+    for kind, start, stop in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= end:
+            parts += [text[end:start], f"<{kind}>"]
+        end = max(end, stop)
+    return "".join(parts) + text[end:]
+
+
 def find_spans(text: Column, model: dict[tuple[str, tuple[int, ...]], float]) -> Column:
     """All spans of a text as ``array<struct<kind, start, end, exact>>``, by kind, then start."""
     kind_of = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("exact", pa.bool_())])
 
     @F.arrow_udf("array<struct<kind string, start bigint, end bigint, exact boolean>>")
     def found(texts: pa.Array) -> pa.Array:
-        rows = []
-        for t in texts.to_pylist():
-            exact = exact_spans(t or "")
-            more = [(k, a, b) for k, a, b, v in candidates(t or "", exact) if model.get((k, v), 0) >= 0.5]
-            spans = [(*s, True) for s in exact] + [(*s, False) for s in more]
-            spans.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
-            rows.append([dict(zip(("kind", "start", "end", "exact"), s)) for s in spans])
-        return pa.array(rows, pa.list_(kind_of))
+        names = ("kind", "start", "end", "exact")
+        return pa.array([[dict(zip(names, s)) for s in _all_spans(t or "", model)] for t in texts.to_pylist()], pa.list_(kind_of))
 
     return found(text)
 
 
-def redact(text: Column, spans: Column) -> Column:
+def redact(text: Column, model: dict[tuple[str, tuple[int, ...]], float]) -> Column:
     """``text`` with every span, overlapping ones together, replaced by its kind in angle brackets."""
 
     @F.arrow_udf("string")
-    def replaced(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = []
-        for t, spans in zip(texts.to_pylist(), found.to_pylist()):
-            parts, end = [], 0
-            for s in sorted(spans or [], key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= end:
-                    parts += [t[end : s["start"]], f"<{s['kind']}>"]
-                end = max(end, s["end"])
-            rows.append("".join(parts) + t[end:] if parts else t)
-        return pa.array(rows, pa.string())
-
-    return replaced(text, spans)
+    def replaced(texts: pa.Array) -> pa.Array:
+        return pa.array([t and _redacted(t, [s[:3] for s in _all_spans(t, model)]) for t in texts.to_pylist()], pa.string())
+
+    return replaced(text)
 
 
 def _digest_line(spans: Column) -> Column:

@@ -114,8 +114,7 @@ def test_exact_personal_data_equals_brute_force():
 def test_votes_add_secrets_and_crowded_numbers(spark):
     rows = [(i, f"word password=ab12cd34ef56gh{i:02d} end +1 (212) 555-01{i:02d} 4111111111111111") for i in range(30)]
     docs = spark.createDataFrame([*rows, (98, ""), (99, None)], "doc_id long, text string")
-    spans = pii.find_spans(F.col("text"), pii.fit(docs))
-    out = docs.select("text", pii.redact(F.col("text"), spans).alias("clean")).collect()
+    out = docs.select("text", pii.redact(F.col("text"), pii.fit(docs)).alias("clean")).collect()
     assert out[0]["clean"] == "word password=<secret> end <phone> <card>"
     assert out[-1]["clean"] is None and out[-2]["clean"] == ""
 
