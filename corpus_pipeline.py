@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return _with_text(docs, pii.redact(F.col("text"), pii.find_spans(F.col("text"), pii.fit(docs))))
+    return _with_text(docs, pii.redact(F.col("text"), pii.fit(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,9 +53,8 @@ def write_delimited(
 
     Fields that hold the separator, a quote or a line break are quoted, so that
     :func:`read_csv` gets back what was written; only an empty text reads as NULL.
-    ``quoted=False`` writes plain text
-    for :func:`read_tsv`, which knows no quotes; no field may hold the separator or
-    a line break then.
+    ``quoted=False`` writes plain text for :func:`read_tsv`, which knows no quotes; no
+    field may hold the separator or a line break then.
 
     ``single_file`` merges the output into one part file; use it only for results
     whose size is bounded (a top-k or a histogram), never for a full table.
