@@ -21,6 +21,12 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of up to ``ROWS`` rows.
+
+    Python workers serve many tasks, so memory that Arrow has freed but kept is
+    given back after each batch instead of standing beside the next task's.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
             yield batch.slice(start, ROWS)
+        pa.default_memory_pool().release_unused()

@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from keystone.llm.batches import limit_batches
 from keystone.sources.tables import read_table
 
-#: Code points handled at once; bounds the temporary arrays of a task to about 80 MB.
-CHUNK_CHARS = 750_000
+#: Code points handled at once; bounds the temporary arrays of a task to about 20 MB, unless one text is longer.
+CHUNK_CHARS = 200_000
 #: Merged words that a Python worker keeps for its next texts (about 20 MB) before it starts afresh.
 KNOWN_WORDS = 400_000
 #: Words with more bytes are merged one at a time through a heap.
