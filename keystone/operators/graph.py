@@ -62,6 +62,50 @@ def with_end_degrees(edges: DataFrame, hot_factor: int = 4) -> DataFrame:
     return edges
 
 
+def clustering(edges: DataFrame, hot_factor: int = 4) -> DataFrame:
+    """``node, neighbours, triangles, clustering`` of every node, directions and repeated edges ignored.
+
+    ``clustering`` is the share of a node's pairs of neighbours that are
+    neighbours themselves, 0 with fewer than two of them.
+
+    Every link is kept at its end of lower degree, so even a hub keeps at most
+    ``sqrt(2 * links)`` others.  A triangle is found once, where the lists of a
+    link's two ends overlap; pairs of neighbours are never written out.  Lists of
+    nodes that many links lead to are copied in proportion, and their links are
+    dealt among the copies, so no hub's links meet in one task.
+    """
+    links = edges.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    links = cut_lineage(with_end_degrees(links, hot_factor))
+    limit = max(links.count() // (hot_factor * _partitions(edges.sparkSession)), 1)
+    copies = lambda degree: F.ceil(degree / limit).cast("int")
+    ends = [F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("node")) for end in ("src", "dst")]
+    upward = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    lists = cut_lineage(upward.groupBy("low").agg(F.collect_list("high").alias("higher")))
+
+    near = lists.select("low.node", F.col("higher.node").alias("near"), F.explode("higher").alias("next")).select(
+        "node", "near", F.col("next.node").alias("next"), F.pmod(F.hash("node"), copies(F.col("next.degree"))).alias("copy")
+    )
+    far = lists.select(
+        F.col("low.node").alias("next"), F.col("higher.node").alias("far"),
+        F.explode(F.sequence(F.lit(0), copies(F.col("low.degree")) - 1)).alias("copy"),
+    )
+    closed = near.join(far, ["next", "copy"]).select("node", "next", F.array_intersect("near", "far").alias("third"))
+    corner = lambda node, n: F.struct(node.alias("node"), n.cast("long").alias("n"))
+    found = F.size("third")
+    corners = F.concat(
+        F.array(corner(F.col("node"), found), corner(F.col("next"), found)), F.transform("third", lambda node: corner(node, F.lit(1)))
+    )
+    triangles = closed.where(found > 0).select(F.inline(corners)).groupBy("node").agg(F.sum("n").alias("triangles"))
+
+    neighbours = incident_degree(links).withColumnRenamed("degree", "neighbours")
+    n, zero = F.col("neighbours"), F.lit(0).cast("long")
+    return (
+        nodes_of(edges).join(neighbours, "node", "left").join(triangles, "node", "left")
+        .select("node", F.coalesce("neighbours", zero).alias("neighbours"), F.coalesce("triangles", zero).alias("triangles"))
+        .withColumn("clustering", F.when(n > 1, F.col("triangles") / (n * (n - 1) / 2)).otherwise(0.0))
+    )
+
+
 def out_degree(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out_degree"))
 

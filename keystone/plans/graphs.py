@@ -130,6 +130,11 @@ def run_personalized_pagerank_top10_25_rounds(spark: SparkSession, data_dir: str
     return top
 
 
+def run_node_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly the neighbours of each node of the large edge file are linked to each other."""
+    return graph.clustering(text_edges(read_table(spark, data_dir, "large_edge_lines")))
+
+
 def run_degree_difference_histogram_large(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "large_edge_lines")
     hist = cut_lineage(graph.degree_difference_histogram(text_edges(lines)))
@@ -243,6 +248,19 @@ SELECT diff, count(*) AS num_nodes FROM (
 ) GROUP BY diff
 """
 
+NODE_CLUSTERING_SQL = r"""
+WITH f AS (SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS t FROM large_edge_lines),
+     e AS (SELECT t[1] AS a, t[2] AS b FROM f WHERE len(t) >= 2),
+     both_ways AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+     p AS (SELECT a, b FROM both_ways WHERE a <> b),
+     n AS (SELECT a AS node, count(*) AS neighbours FROM p GROUP BY a),
+     t AS (SELECT x.a AS node, count(*) AS triangles
+           FROM p x JOIN p z ON z.a = x.b AND z.a < z.b JOIN p y ON y.a = x.a AND y.b = z.b GROUP BY x.a)
+SELECT node, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) ELSE 0 END AS clustering
+FROM (SELECT DISTINCT a AS node FROM both_ways) LEFT JOIN n USING (node) LEFT JOIN t USING (node)
+"""
+
 GRAPH_CHART_LINKS_SQL = f"""
 WITH e AS (SELECT line_id, src, dst, weight FROM {CLASSIFIED_SQL} WHERE kind = 'edge' AND graph = 'weighted'),
      d AS (SELECT node, count(*) AS degree FROM (SELECT src AS node FROM e UNION ALL SELECT dst FROM e WHERE dst <> src) GROUP BY node),

@@ -217,3 +217,25 @@ def test_broadcast_and_level_walks_agree(spark, monkeypatch):
     levels = sorted(tuple(r) for r in trees.predict_trees(nodes, probe, FEATURES).collect())
     assert broadcast == levels
     assert len(broadcast) == len(rows)
+
+
+def test_clustering_of_a_graph_with_hubs(spark):
+    """Two hubs touch nearly every link; links repeat, run both ways, and one node has only a self-loop."""
+    draw = random.Random(5)
+    names = [f"n{i}" for i in range(60)]
+    edges = [(hub, n) for hub in ("hub", "n0") for n in names] + [tuple(draw.sample(names, 2)) for _ in range(80)]
+    edges += [(b, a) for a, b in edges[::3]] + edges[::5] + [("alone", "alone"), ("", "n1")]
+    around = {n: set() for e in edges for n in e}
+    for a, b in edges:
+        if a != b:
+            around[a].add(b)
+            around[b].add(a)
+    expected = {}
+    for node, near in around.items():
+        closed = sum(b in around[a] for a in near for b in near if a < b)
+        pairs = len(near) * (len(near) - 1) / 2
+        expected[node] = (len(near), closed, closed / pairs if pairs else 0.0)
+    found = graph.clustering(spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert {r["node"]: tuple(r)[1:] for r in found} == expected
+    assert len(found) == len(expected)
+    assert graph.clustering(spark.createDataFrame([], "src string, dst string")).count() == 0
