@@ -18,6 +18,7 @@ sums of products stay below 2^53.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from keystone.sources.tables import read_table
 
 SEGMENTS = (1, 4, 16)
-#: Rows in a packed block: 2,048 vectors of 64 components take 1 MB.
+#: Rows in a packed block: 2,048 vectors of 64 components take up to 1 MB.
 BLOCK_ROWS = 2048
 BLOCK = "dimension int, ids binary, vectors binary"
 FOUND = "query_id long, vec_id long, score double"
@@ -43,6 +44,17 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(means + deviations, axis=1)
 
 
+def _to_bytes(vectors: np.ndarray) -> bytes:
+    """Components in four bytes each where that loses nothing, otherwise in eight."""
+    with np.errstate(over="ignore"):
+        short = vectors.astype(np.float32)
+    return (short if np.array_equal(short, vectors) else vectors).tobytes()
+
+
+def _from_bytes(data: bytes, rows: int, dimension: int) -> np.ndarray:
+    return np.frombuffer(data, f"f{len(data) // (rows * dimension)}").reshape(rows, dimension).astype(np.float64)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["vector"].value_lengths().to_numpy()
@@ -52,7 +64,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows = part.slice(start, BLOCK_ROWS)
                 ids, vectors = rows["vec_id"].to_numpy(), rows["vector"].flatten().to_numpy()
                 yield pa.record_batch(
-                    [pa.array([int(size)], pa.int32()), pa.array([ids.tobytes()]), pa.array([vectors.tobytes()])],
+                    [pa.array([int(size)], pa.int32()), pa.array([ids.tobytes()]), pa.array([_to_bytes(vectors)])],
                     ["dimension", "ids", "vectors"],
                 )
 
@@ -101,24 +113,25 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     )
     candidates = usable.mapInArrow(_pack, BLOCK).select("ids", "vectors", "dimension")
-    queries = usable.where(is_query)
-    blocks = queries.repartition(1 + queries.count() // BLOCK_ROWS).mapInArrow(_pack, BLOCK)
+    total, asked = usable.agg(F.count(F.lit(1)), F.count(F.when(is_query, 1))).first()
+    blocks = usable.where(is_query).repartition(1 + asked // BLOCK_ROWS).mapInArrow(_pack, BLOCK)
     blocks = blocks.toDF("query_dimension", "query_ids", "query_vectors")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[bytes, _Best] = {}
+        last = None
         for batch in batches:
-            last = None
-            for row in batch.to_pylist():
-                if row["vectors"] is not last:
-                    last = row["vectors"]
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if (row["ids"], row["vectors"]) != last:
+                    last = row["ids"], row["vectors"]
                     ids = np.frombuffer(row["ids"], np.int64)
-                    rows = np.frombuffer(last, np.float64).reshape(len(ids), -1)
+                    rows = _from_bytes(row["vectors"], len(ids), row["dimension"])
                     statistics = [segment_statistics(rows, s) for s in SEGMENTS]
                 key = row["query_ids"]
                 if key not in best:
                     query_ids = np.frombuffer(key, np.int64)
-                    of_query = np.frombuffer(row["query_vectors"], np.float64).reshape(len(query_ids), -1)
+                    of_query = _from_bytes(row["query_vectors"], len(query_ids), row["dimension"])
                     best[key] = _Best(query_ids, of_query, k)
                 best[key].add(ids, rows, statistics)
         for b in best.values():
@@ -127,11 +140,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             yield pa.record_batch([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
     # Whole blocks meet here, not rows: every candidate block meets all query blocks of its dimension.  As most tables
-    # have one dimension, candidates are dealt into shares, and each share gets its own copy of the queries.
-    shares = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # have one dimension, candidates are dealt into shares, and each share gets its own copy of the queries.  The copies
+    # take about as much room as the candidates, unless that leaves too few shares to work on at once.
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(partitions, max(math.isqrt(partitions) + 1, total // max(asked, 1)))
     candidates = candidates.withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
     blocks = blocks.withColumn("query_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    met = candidates.join(blocks, (F.col("dimension") == F.col("query_dimension")) & (F.col("share") == F.col("query_share")))
+    # Spark estimates the queries without their copies; a broadcast would take all of them through the driver.
+    same = (F.col("dimension") == F.col("query_dimension")) & (F.col("share") == F.col("query_share"))
+    met = candidates.join(blocks.hint("merge"), same)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         met.mapInArrow(search, FOUND)

@@ -191,6 +191,15 @@ def test_vector_search_equals_brute_force(spark):
     assert got == expected
 
 
+def test_queries_of_a_vector_search_are_not_broadcast(spark, capsys):
+    rows = [(i, [float(i % 7), i / 3, 1e300 * (i % 2)]) for i in range(200)]
+    found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 50 == 0, 3)
+    assert len(found.collect()) == 12
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = [(i, f"plain words number {i} " + ("you clownish person" if i % 4 == 0 else "good day"), int(i % 4 == 0)) for i in range(400)]
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, toxic int")
