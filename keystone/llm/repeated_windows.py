@@ -13,7 +13,7 @@ that an earlier document holds are repeats at once.  Pass 3 compares single
 windows, only where one digit has several territories, at the edges of copies.
 A digit at the edge of a passage that many documents quote has about as many
 territories as documents.  The windows of such digits are compared by Spark's
-own aggregation and join instead, which need no task for a digit.
+own window function instead, which needs no task for a digit.
 
 Every pass reads the texts again instead of moving them; bitmaps of fixed size
 tell it which digits still matter.  Chance hits in them cost work, never
@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keystone.llm.batches import limit_batches, slices
@@ -226,16 +226,18 @@ def _copied_territories(docs: DataFrame, buckets: int, window: int) -> tuple[Dat
 
 
 def _to_bytes(rows: np.ndarray) -> bytes:
-    """Column after column, which compresses better than row after row."""
-    return b"".join(np.ascontiguousarray(rows[c]).tobytes() for c in FOUND.names)
+    """Column after column, and in each all first bytes, then all second ones: high bytes are mostly 0 and compress well."""
+    columns = (np.ascontiguousarray(rows[c]).view(np.uint8).reshape(len(rows), FOUND[c].itemsize) for c in FOUND.names)
+    return b"".join(c.T.tobytes() for c in columns)
 
 
 def _from_bytes(data: bytes) -> np.ndarray:
     rows, at = np.zeros(len(data) // FOUND.itemsize, FOUND), 0
     for name in FOUND.names:
-        size = len(rows) * FOUND[name].itemsize
-        rows[name] = np.frombuffer(data[at : at + size], FOUND[name])
-        at += size
+        width = FOUND[name].itemsize
+        planes = np.frombuffer(data, np.uint8, len(rows) * width, at).reshape(width, len(rows))
+        rows[name] = np.frombuffer(planes.T.tobytes(), FOUND[name])
+        at += planes.size
     return rows
 
 
@@ -260,8 +262,12 @@ def _edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["digit", "content", "doc_id", "starts"])
 
     found = docs.select("doc_id", "text").mapInArrow(send, "digit long, content binary, doc_id long, starts array<long>")
-    firsts = found.groupBy("digit", "content").agg(F.min(F.struct("doc_id", "starts")).alias("first"))
-    firsts = firsts.select("digit", "content", "first.*")
+    # Digits are dealt into many small groups, so that a task holds the territories of a few thousand digits.  Few
+    # territories repeat between chunks, so rows move once, to their group, and the first of equals is chosen there.
+    part = F.pmod(F.xxhash64("digit"), F.lit(1 + slots.count() // 2_000))
+    dealt = found.withColumn("part", part).repartition("part")
+    firsts = dealt.groupBy("part", "digit", "content").agg(F.min(F.struct("doc_id", "starts")).alias("first"))
+    firsts = firsts.select("part", "digit", "content", "first.*")
 
     def compare(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, bytes], int] = {}
@@ -279,9 +285,7 @@ def _edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
         if spans:
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*spans)], list(SPAN))
 
-    # Digits are dealt into many small groups, so that a task holds the territories of a few thousand digits.
-    part = F.pmod(F.xxhash64("digit"), F.lit(1 + slots.count() // 2_000))
-    return firsts.groupBy(part.alias("part")).applyInArrow(compare, "doc_id long, start long, length long")
+    return firsts.groupBy("part").applyInArrow(compare, "doc_id long, start long, length long")
 
 
 def _common_edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
@@ -317,10 +321,11 @@ def _common_edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> Data
     found = write_through(
         docs.select("doc_id", "text").mapInArrow(send, "digit long, content long, doc_id long, start long, length long")
     )
-    windows = found.where("digit is not null")
-    firsts = windows.groupBy("digit", "content").agg(F.min("doc_id").alias("first"))
-    again = windows.join(firsts, ["digit", "content"]).where("doc_id > first")
-    return found.where("digit is null").select(*SPAN).union(again.select(*SPAN))
+    # Each chunk sends a window once, so even one that every document holds has few rows here.
+    first = F.min("doc_id").over(Window.partitionBy("digit", "content"))
+    windows = found.where("digit is not null").select("digit", "content", "doc_id", "start").withColumn("first", first)
+    again = windows.where("doc_id > first").select("doc_id", "start", F.lit(window).cast("long").alias("length"))
+    return found.where("digit is null").select(*SPAN).union(again)
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:

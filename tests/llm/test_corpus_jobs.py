@@ -169,6 +169,17 @@ def test_a_passage_that_many_documents_quote(spark, monkeypatch, common):
     assert {r["doc_id"]: r["n_removed"] for r in repeated_windows.remove_repeats(docs).collect()} == expected
 
 
+def test_windows_of_common_digits_are_compared_without_a_join(spark, monkeypatch, capsys):
+    monkeypatch.setattr(repeated_windows, "COMMON", 1)
+    passage = "".join(chr(97 + i * i % 23) for i in range(90))
+    docs = spark.createDataFrame([(i, f"{i * 7919:08}" * 9 + passage + f"{i * 104729:09}" * 9) for i in range(9)], "doc_id long, text string")
+    spans = repeated_windows.repeated_spans(docs)
+    assert {r["doc_id"] for r in spans.collect()} == set(range(1, 9))
+    spans.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan
+
+
 def test_repeats_after_empty_texts_are_found_from_their_first_byte(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(50))
     rows = [(0, None), (1, ""), (2, text), (3, text)]
