@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from keystone.functions.hashing import mix
+
 #: Odd multipliers for hashes modulo 2^64.
 BYTE_FACTOR, WORD_FACTOR = 0x9E3779B97F4A7C1B, 0xD1342543DE82EF95
 CHUNK_BYTES = 250_000
@@ -19,14 +21,6 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def mix(hashes: np.ndarray) -> np.ndarray:
-    """Spread hashes so that every bit depends on every other."""
-    h = hashes.astype(np.uint64)
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
-
-
 def word_hashes(data: bytes, separates: np.ndarray = _is_space) -> np.ndarray:
     """A hash of each word of UTF-8 ``data``: A-Z count as a-z.
 
