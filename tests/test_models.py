@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keystone.operators import forests
 from keystone.operators.models import ConstantClassifier, fit_svm, with_svm_inputs
 from keystone.operators.pca import pca_summary
 from keystone.plans import learning
@@ -63,6 +64,21 @@ def test_forest_grid_prefers_trees_deep_enough(spark, monkeypatch):
     assert learning.forest_grid_search(obs).first()["max_depth"] == 5
 
 
+def noisy_parts(spark):
+    _, obs = observations(spark, lambda r: (r[0] > 0.5) != (r[1] * r[6] > 0.3))
+    return obs.withColumn("part", F.col("row_id") % 2).withColumn("y", F.when(F.col("row_id") % 9 == 0, 1).otherwise(F.col("y")))
+
+
+def test_settings_grown_together_equal_separate_forests(spark):
+    rows, fits = noisy_parts(spark), [([0], [1]), ([1], [0])]
+    grid = [{"trees": t, "depth": d} for t in (3, 5) for d in (2, 6)]
+    together = forests.forest_votes(rows, learning.FEATURES, "y", "part", fits, grid).accuracies()
+    assert len({tuple(v) for v in together.values()}) == 2
+    for i, setting in enumerate(grid):
+        alone = forests.forest_votes(rows, learning.FEATURES, "y", "part", fits, [setting]).accuracies()
+        assert {k: v[i] for k, v in together.items()} == {k: v[0] for k, v in alone.items()}
+
+
 def test_kernel_svm_separates_directions(spark):
     draw = random.Random(3)
     points = [(i, 1.0, draw.random() / 2, 1) if i % 2 else (i, draw.random() / 2, 1.0, 0) for i in range(200)]
