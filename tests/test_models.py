@@ -79,6 +79,17 @@ def test_settings_grown_together_equal_separate_forests(spark):
         assert {k: v[i] for k, v in together.items()} == {k: v[0] for k, v in alone.items()}
 
 
+def test_nodes_split_by_all_tasks_give_the_same_trees(spark, monkeypatch):
+    def forest():
+        return forests.forest_votes(noisy_parts(spark), learning.FEATURES, "y", "part", [([0], [0, 1])], [{"trees": 4, "depth": 30}])
+
+    whole = forest()
+    monkeypatch.setattr(forests, "GROUP_ROWS", 40)
+    split = forest()
+    assert split.accuracies() == whole.accuracies() and whole.accuracies()[0, 0][0] > 0.9
+    assert split.importances() == pytest.approx(whole.importances())
+
+
 def test_kernel_svm_separates_directions(spark):
     draw = random.Random(3)
     points = [(i, 1.0, draw.random() / 2, 1) if i % 2 else (i, draw.random() / 2, 1.0, 0) for i in range(200)]
