@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keystone.operators import forests
 from keystone.operators.models import ConstantClassifier, fit_svm, with_svm_inputs
 from keystone.operators.pca import pca_summary
+from keystone.operators.svm import fit_svms
 from keystone.plans import learning
 
 
@@ -100,6 +101,21 @@ def test_kernel_svm_separates_directions(spark):
     assert (best["kernel"], best["mean_cv_accuracy"], best["test_accuracy"]) == ("linear", 1.0, 1.0)
 
 
+def test_svms_fitted_together_reach_the_least_objective(spark):
+    """One direction without noise: the optimum is found by trying all slopes and offsets."""
+    rows = [(i, 3.0, float(i % 7 - 3), int(i % 7 + (i % 5 == 0) > 3), i % 2) for i in range(140)]
+    obs = spark.createDataFrame(rows, "row_id long, a double, b double, y int, part int")
+    fits = fit_svms(obs, ["a", "b"], "y", "part", [([0], 1.0), ([0, 1], 0.1), ([0, 1], 1.0)])
+    for fit, parts, c in zip(fits, ([0], [0, 1], [0, 1]), (1.0, 0.1, 1.0)):
+        x = np.array([r[1:3] for r in rows if r[4] in parts])
+        x, sign = x / np.linalg.norm(x, axis=1)[:, None], np.array([2 * r[3] - 1 for r in rows if r[4] in parts])
+        u, v, b = np.meshgrid(np.linspace(-2, 2, 41), np.linspace(-2, 8, 101), np.linspace(-3, 3, 61), indexing="ij")
+        loss = sum(np.maximum(1 - s * (u * p + v * q + b), 0) for (p, q), s in zip(x, sign))
+        least = (c * loss + (u * u + v * v) / 2).min()
+        assert 0.98 * least < fit.objective <= 1.001 * least
+        assert set(fit.accuracy) == {0, 1}
+
+
 def test_components_equal_singular_values_in_numpy(spark):
     x, obs = observations(spark, lambda r: True)
     values = np.linalg.svd(x - x.mean(axis=0), compute_uv=False)
