@@ -91,6 +91,15 @@ def test_nodes_split_by_all_tasks_give_the_same_trees(spark, monkeypatch):
     assert split.importances() == pytest.approx(whole.importances())
 
 
+def test_votes_counted_in_small_blocks_give_the_same_shares(spark, monkeypatch):
+    grid = [{"trees": t, "depth": d} for t in (3, 5) for d in (2, 6)]
+    shares = []
+    for rows_of_a_block in (forests.TALLY_ROWS, 7):
+        monkeypatch.setattr(forests, "TALLY_ROWS", rows_of_a_block)
+        shares.append(forests.forest_votes(noisy_parts(spark), learning.FEATURES, "y", "part", [([0], [0, 1])], grid).accuracies())
+    assert shares[0] == shares[1] and set(shares[0]) == {(0, 0), (0, 1)}
+
+
 def test_kernel_svm_separates_directions(spark):
     draw = random.Random(3)
     points = [(i, 1.0, draw.random() / 2, 1) if i % 2 else (i, draw.random() / 2, 1.0, 0) for i in range(200)]
