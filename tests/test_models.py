@@ -100,6 +100,11 @@ def test_votes_counted_in_small_blocks_give_the_same_shares(spark, monkeypatch):
     assert shares[0] == shares[1] and set(shares[0]) == {(0, 0), (0, 1)}
 
 
+def test_forest_rows_read_by_one_task_are_dealt_over_the_cores(spark):
+    rows = noisy_parts(spark).coalesce(1)
+    assert len(forests._binned(rows, learning.FEATURES, "y", "part", "row_id").inputFiles()) > 1
+
+
 def test_kernel_svm_separates_directions(spark):
     draw = random.Random(3)
     points = [(i, 1.0, draw.random() / 2, 1) if i % 2 else (i, draw.random() / 2, 1.0, 0) for i in range(200)]
