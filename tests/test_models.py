@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keystone.operators import forests
+from keystone.operators import forests, svm
 from keystone.operators.models import ConstantClassifier, fit_svm, with_svm_inputs
 from keystone.operators.pca import pca_summary
 from keystone.operators.svm import fit_svms
@@ -115,6 +115,14 @@ def test_kernel_svm_separates_directions(spark):
     assert (best["kernel"], best["mean_cv_accuracy"], best["test_accuracy"]) == ("linear", 1.0, 1.0)
 
 
+def test_fourier_features_in_single_precision_keep_six_digits():
+    x = np.random.default_rng(5).normal(size=(50, 8))
+    directions, phases = svm.fourier_map(8, 0.125)
+    found = svm._waved(x, directions, phases)
+    assert found.dtype == np.float32
+    assert found == pytest.approx(np.sqrt(2 / 256) * np.cos(x @ directions.T + phases), abs=1e-6)
+
+
 def test_svms_fitted_together_reach_the_least_objective(spark):
     """One direction without noise: the optimum is found by trying all slopes and offsets."""
     rows = [(i, 3.0, float(i % 7 - 3), int(i % 7 + (i % 5 == 0) > 3), i % 2) for i in range(140)]
