@@ -12,8 +12,8 @@ dropped.  Pass 2 groups the rest by whole territory: all windows of a territory
 that an earlier document holds are repeats at once.  Pass 3 compares single
 windows, only where one digit has several territories, at the edges of copies.
 A digit at the edge of a passage that many documents quote has about as many
-territories as documents.  The windows of such digits are compared by Spark's
-own window function instead, which needs no task for a digit.
+territories as documents.  The windows of such digits are dealt by their own
+hashes instead, so that no task gets a whole digit.
 
 Every pass reads the texts again instead of moving them; bitmaps of fixed size
 tell it which digits still matter.  Chance hits in them cost work, never
@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystone.llm.batches import limit_batches, slices
@@ -209,13 +209,8 @@ def _copied_territories(docs: DataFrame, buckets: int, window: int) -> tuple[Dat
         empty = [pa.nulls(len(slots), pa.int64())] * 3
         yield pa.record_batch([*empty, pa.array(slots), pa.array(territories[several])], [*SPAN, "slot", "territories"])
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in batch["found"].to_pylist():
-                yield _spans(_from_bytes(found))
-
     sent = write_through(docs.select("doc_id", "text").mapInArrow(send, "bucket long, found binary"))
-    known = sent.where("bucket = -1").mapInArrow(unpack, "doc_id long, start long, length long")
+    known = sent.where("bucket = -1").mapInArrow(_unpack, "doc_id long, start long, length long")
     compared = write_through(
         sent.where("bucket >= 0").groupBy("bucket").applyInArrow(
             compare, "doc_id long, start long, length long, slot long, territories long"
@@ -241,6 +236,12 @@ def _from_bytes(data: bytes) -> np.ndarray:
     return rows
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for found in batch["found"].to_pylist():
+            yield _spans(_from_bytes(found))
+
+
 def _edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
     """Pass 3: spans of single windows that an earlier document holds, for digits with several territories."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(slots))
@@ -288,8 +289,8 @@ def _edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
     return firsts.groupBy("part").applyInArrow(compare, "doc_id long, start long, length long")
 
 
-def _common_edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> DataFrame:
-    """Pass 3 for digits with very many territories: every window goes its own way.
+def _common_edge_windows(docs: DataFrame, slots: DataFrame, buckets: int, window: int) -> DataFrame:
+    """Pass 3 for digits with very many territories: windows travel packed in buckets of their own hashes.
 
     A window leaves its chunk with one document; later ones of the chunk are known
     to repeat it.
@@ -306,26 +307,30 @@ def _common_edge_windows(docs: DataFrame, slots: DataFrame, window: int) -> Data
             start = np.repeat(starts[hit] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             sums = np.zeros(len(raw) + 1, np.uint64)
             np.cumsum(_values[raw] * powers(BYTE_FACTOR, len(raw)), out=sums[1:])
-            content = mix((sums[start + window] - sums[start]) * powers(pow(BYTE_FACTOR, -1, 2**64), len(raw))[start])
             owner = np.searchsorted(ends, start, "right")
             rows = np.zeros(len(start), FOUND)
-            rows["digit"], rows["territory"], rows["length"] = np.repeat(digits[hit], counts), content, window
-            rows["doc_id"], rows["start"] = ids[owner], start - np.append(0, ends)[owner]
-            rows = rows[np.lexsort((rows["doc_id"], rows["territory"], rows["digit"]))]
-            new = rows["doc_id"] == rows["doc_id"][_starts_of_runs(rows["digit"], rows["territory"])]
-            again = _joined(rows[~new])
-            keys = [pa.array(rows[c][new].view(np.int64)) for c in ("digit", "territory")]
-            yield pa.record_batch([*keys, *_spans(rows[new]).columns], ["digit", "content", *SPAN])
-            yield pa.record_batch([*[pa.nulls(len(again), pa.int64())] * 2, *_spans(again).columns], ["digit", "content", *SPAN])
+            # A window is its own digit here; the territory stays 0, which takes no room once compressed.
+            rows["digit"] = mix((sums[start + window] - sums[start]) * powers(pow(BYTE_FACTOR, -1, 2**64), len(raw))[start])
+            rows["doc_id"], rows["start"], rows["length"] = ids[owner], start - np.append(0, ends)[owner], window
+            rows = rows[np.lexsort((rows["doc_id"], rows["digit"]))]
+            new = rows["doc_id"] == rows["doc_id"][_starts_of_runs(rows["digit"])]
+            names, cuts = _bucket_cuts(rows["digit"][new], buckets)
+            sent = [_to_bytes(rows[new][a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.record_batch(
+                [pa.array([*names.tolist(), -1]), pa.array([*sent, _to_bytes(_joined(rows[~new]))], pa.binary())],
+                ["bucket", "found"],
+            )
 
-    found = write_through(
-        docs.select("doc_id", "text").mapInArrow(send, "digit long, content long, doc_id long, start long, length long")
-    )
-    # Each chunk sends a window once, so even one that every document holds has few rows here.
-    first = F.min("doc_id").over(Window.partitionBy("digit", "content"))
-    windows = found.where("digit is not null").select("digit", "content", "doc_id", "start").withColumn("first", first)
-    again = windows.where("doc_id > first").select("doc_id", "start", F.lit(window).cast("long").alias("length"))
-    return found.where("digit is null").select(*SPAN).union(again)
+    def compare(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.concatenate([_from_bytes(x) for g in groups for x in g["found"].to_pylist()])
+        rows = rows[np.lexsort((rows["doc_id"], rows["digit"]))]
+        yield _spans(_joined(rows[rows["doc_id"] > rows["doc_id"][_starts_of_runs(rows["digit"])]]))
+
+    sent = write_through(docs.select("doc_id", "text").mapInArrow(send, "bucket long, found binary"))
+    known = sent.where("bucket = -1").mapInArrow(_unpack, "doc_id long, start long, length long")
+    # Each chunk sends a window once, so even one that every document holds takes little room in its bucket.
+    again = sent.where("bucket >= 0").groupBy("bucket").applyInArrow(compare, "doc_id long, start long, length long")
+    return known.union(again)
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -334,8 +339,10 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     copies, edges = _copied_territories(docs, 1 + size // 10_000_000, window)
     common = F.col("territories") > COMMON
     spans = copies.union(_edge_windows(docs, edges.where(~common).select("slot"), window))
-    slots = edges.where(common).select("slot")
-    return spans if slots.isEmpty() else spans.union(_common_edge_windows(docs, slots, window))
+    crowded = edges.where(common)
+    n = crowded.agg(F.sum("territories")).first()[0]
+    # A bucket holds the windows of some 50,000 territories, each with up to 31 of them.
+    return spans.union(_common_edge_windows(docs, crowded.select("slot"), 1 + n // 50_000, window)) if n else spans
 
 
 def cut_repeats(docs: DataFrame, window: int = 50, whole_characters: bool = False) -> DataFrame:

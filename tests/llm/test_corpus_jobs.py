@@ -177,7 +177,21 @@ def test_windows_of_common_digits_are_compared_without_a_join(spark, monkeypatch
     assert {r["doc_id"] for r in spans.collect()} == set(range(1, 9))
     spans.explain()
     plan = capsys.readouterr().out
-    assert "Window" in plan and "Join" not in plan
+    assert "FlatMapGroupsInArrow [bucket" in plan and "Join" not in plan
+
+
+def test_windows_of_common_digits_travel_packed(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    letters = lambda n: "".join(map(chr, random.integers(97, 123, n)))
+    passage = letters(60)
+    docs = spark.createDataFrame([(i, letters(40) + passage + letters(40)) for i in range(400)], "doc_id long, text string")
+    slots = repeated_windows._copied_territories(docs, 1, 50)[1].select("slot")
+    written, write = [], repeated_windows.write_through
+    monkeypatch.setattr(repeated_windows, "write_through", lambda df: written.append(write(df)) or written[-1])
+    spans = repeated_windows._common_edge_windows(docs, slots, 2, 50)
+    assert {r["doc_id"] for r in spans.collect()} == set(range(1, 400))
+    # Two buckets and the known repeats of each task's only chunk, not a row for each of thousands of windows.
+    assert written[0].count() <= 3 * docs.rdd.getNumPartitions()
 
 
 def test_repeats_after_empty_texts_are_found_from_their_first_byte(spark):
